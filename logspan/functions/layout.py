@@ -71,7 +71,11 @@ def render_line(
         raise ValueError(f"layout must be 'short' or 'long', not {layout!r}")
     lvl = F.coalesce(_col(level), F.lit(""))
     padded = F.when(F.length(lvl) >= 5, lvl).otherwise(F.rpad(lvl, 5, " "))
-    head = F.concat(F.date_format(_col(ts), "HH:mm:ss.SSS"), F.lit(" ["), _col(thread), F.lit("] "), padded)
+    t = _col(ts)
+    # Clock fields are read straight from the value, so no session time zone shifts them.
+    millis = F.floor(F.date_part(F.lit("SECOND"), t) * 1000) % 1000
+    clock = F.format_string("%02d:%02d:%02d.%03d", F.hour(t), F.minute(t), F.second(t), millis.cast("int"))
+    head = F.concat(clock, F.lit(" ["), _col(thread), F.lit("] "), padded)
     msg = F.coalesce(_col(message), F.lit(""))
     short = F.concat(head, F.lit(" - "), msg)
     if layout == "short":
