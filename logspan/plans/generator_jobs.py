@@ -68,3 +68,16 @@ def generate_log_files(
     write_shards(numbered, f"{out_dir}/shards", "day", ["ts", "id"])
     summary = shard_summary(numbered, "day", "ts")
     return summary.select("day", "shard_no", F.col("records").alias("lines"), "bytes")
+
+
+def generate_log_stream(spark: SparkSession, tables_dir: str, run_id: int = 6, out_dir: str | None = None) -> DataFrame:
+    """Stream a run's records at its pace until its count or duration is reached; return the records written.
+
+    Progress is kept in out_dir/_checkpoint, so calling this again with the same
+    ``out_dir`` continues the ids where the previous run stopped.
+    """
+    from logspan.streaming.generator_stream import run_generator_stream
+
+    run = load_run(spark, tables_dir, run_id)
+    out_dir = out_dir or fresh_dir(spark, f"generator-stream-{run_id}")
+    return run_generator_stream(spark, run, out_dir, f"{out_dir}/_checkpoint")

@@ -282,3 +282,75 @@ def shard_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards with rows received more than a day after their log time."""
     return q.late_shards(_lines(spark, tables_dir))
+
+
+# ---- saved reports and written outputs -------------------------------------------
+
+
+def scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved 'label,n,rest' report rows read back as label, integer count and the rest."""
+    from logspan.sources.reports import parse_report_rows
+
+    return parse_report_rows(read_table(spark, tables_dir, "report_lines"))
+
+
+def saved_report_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank each saved report's valid rows by count, descending (ties by row_no); invalid rows set aside.
+
+    Writes out_dir/ranked (count first) and out_dir/rejected; returns the ranked rows.
+    """
+    from pyspark.sql import Window
+
+    from logspan.sources.reports import parse_report_rows
+    from logspan.workspace import fresh_dir
+
+    out_dir = out_dir or fresh_dir(spark, "saved-report-ranking")
+    parsed = parse_report_rows(read_table(spark, tables_dir, "report_lines"))
+    valid = parsed.where(F.col("n").isNotNull())
+    # One saved report holds one row per configured interval, so a window per report is bounded.
+    w = Window.partitionBy("report_id").orderBy(F.col("n").desc(), F.col("row_no").asc())
+    ranked = valid.select(
+        "n", "report_id", F.row_number().over(w).cast("long").alias("rank"), "interval_label", "payload_text"
+    )
+    ranked.write.mode("overwrite").parquet(f"{out_dir}/ranked")
+    rejected = read_table(spark, tables_dir, "report_lines").dropDuplicates(["report_id", "row_no"]).join(
+        valid.select("report_id", "row_no"), ["report_id", "row_no"], "left_anti"
+    )
+    rejected.select("report_id", "row_no", "line").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return spark.read.parquet(f"{out_dir}/ranked").select("report_id", "rank", "n", "interval_label", "payload_text")
+
+
+def sink_report(
+    spark: SparkSession, tables_dir: str, set_name: str = "seconds", separator: str = ",", out_dir: str | None = None
+) -> DataFrame:
+    """Write the per-interval report as one quoted delimited file and return it read back."""
+    from logspan.sources.reports import read_report, write_report
+    from logspan.workspace import fresh_dir
+
+    out_dir = out_dir or fresh_dir(spark, "report-file")
+    ivs = _set(spark, tables_dir, set_name)
+    report = rp.level_counts_by_interval(_lines(spark, tables_dir), ivs)
+    write_report(report, out_dir, ["interval_label", "level"], separator)
+    schema = "interval_label string, level string, n long, payloads_text string"
+    return read_report(spark, out_dir, schema, separator)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows the reports cannot use, with the first failing reason; written to out_dir with counts per reason."""
+    from logspan.workspace import fresh_dir
+
+    out_dir = out_dir or fresh_dir(spark, "quarantine")
+    bad = q.quarantine_bad_lines(_lines(spark, tables_dir))
+    bad.write.mode("overwrite").parquet(f"{out_dir}/lines")
+    kept = spark.read.parquet(f"{out_dir}/lines")
+    kept.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    return kept
+
+
+def level_totals_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hits per log day and level, written partitioned by day and returned read back."""
+    from logspan.workspace import fresh_dir
+
+    out_dir = out_dir or fresh_dir(spark, "level-totals-by-day")
+    level_totals_by_day_frame(_lines(spark, tables_dir)).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    return spark.read.schema("level string, n long, day date").parquet(out_dir).select("day", "level", "n")
