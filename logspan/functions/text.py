@@ -9,6 +9,8 @@ Spark expression, so it runs inside the JVM next to the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,3 +73,65 @@ def shard_day(shard: Column | str) -> Column:
     """date: the YYYY-MM-DD after 'app.' in the shard's file name; NULL when absent or not a real date."""
     text = F.regexp_extract(_col(shard), SHARD_DAY_REGEX, 1)
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+# ---- line-level forms for a one-character delimiter --------------------------------
+#
+# With a delimiter that is one literal character, the tokens never need to be
+# materialised: the first token is the text before the first delimiter, the
+# payload is the text after the last delimiter once trailing delimiters are cut,
+# and the level hits are one regex pass over the line that starts each match at a
+# token start.  These forms give the same values as the token arrays above and stay
+# in generated code.
+
+_REGEX_SPECIAL = set(".[]{}()\\*+-?^$|&~")
+# Level patterns made only of words, groups and alternatives cannot match a delimiter.
+_WORDS_ONLY = re.compile(r"^[()|A-Za-z0-9_]+$")
+
+
+def literal_delimiter(delimiter: str) -> str | None:
+    """The character a delimiter regex stands for when it is one literal character, else None."""
+    if len(delimiter) == 1 and delimiter not in _REGEX_SPECIAL:
+        return delimiter
+    if len(delimiter) == 2 and delimiter[0] == "\\" and delimiter[1] in _REGEX_SPECIAL:
+        return delimiter[1]
+    return None
+
+
+def fast_path(delimiter: str, level_regex: str | None = None) -> str | None:
+    """The delimiter character when the line-level forms apply, else None."""
+    ch = literal_delimiter(delimiter)
+    if ch is None or ch in "\n\r":
+        return None
+    if level_regex is not None and not _WORDS_ONLY.match(level_regex):
+        return None
+    return ch
+
+
+def _class_char(ch: str) -> str:
+    return "\\" + ch if ch in "]\\^-[" else ch
+
+
+def first_token_of_line(line: Column | str, ch: str) -> Column:
+    """First token of the line split at ``ch``; NULL when the line is only delimiters."""
+    ln = _col(line)
+    trimmed = F.rtrim(ln, F.lit(ch))
+    return F.when((trimmed == "") & (ln != ""), F.lit(None).cast("string")).otherwise(
+        F.substring_index(ln, ch, 1)
+    )
+
+
+def payload_of_line(line: Column | str, ch: str) -> Column:
+    """Last token of the line split at ``ch`` (trailing delimiters dropped); NULL when only delimiters."""
+    ln = _col(line)
+    trimmed = F.rtrim(ln, F.lit(ch))
+    return F.when((trimmed == "") & (ln != ""), F.lit(None).cast("string")).otherwise(
+        F.substring_index(trimmed, ch, -1)
+    )
+
+
+def hit_levels_of_line(line: Column | str, ch: str, level_regex: str) -> Column:
+    """array<string>: the leftmost match of ``level_regex`` in every token holding one, in token order."""
+    c = _class_char(ch)
+    pattern = f"(?<![^{c}])[^{c}]*?({level_regex})"
+    return F.regexp_extract_all(_col(line), F.lit(pattern), F.lit(1))

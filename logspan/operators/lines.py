@@ -17,7 +17,11 @@ from logspan.functions.text import (
     DEFAULT_DELIMITER,
     DEFAULT_LEVEL_REGEX,
     ERROR_REGEX,
+    fast_path,
     first_token,
+    first_token_of_line,
+    hit_levels_of_line,
+    payload_of_line,
     hit_levels,
     level_hits,
     payload,
@@ -41,6 +45,15 @@ def line_parts(
     with_time: bool = True,
 ) -> DataFrame:
     """keep columns plus tod_ns (when ``with_time``), payload and levels (array of hit levels), one row per line."""
+    ch = fast_path(delimiter, level_regex)
+    if ch is not None:
+        fields = []
+        if with_time:
+            # A line of only delimiters has no first token; its text before the first
+            # delimiter is empty, which is no clock time either, so no NULL test is needed.
+            fields.append(parse_time_of_day(F.substring_index("line", ch, 1)).alias("tod_ns"))
+        fields += [payload_of_line("line", ch).alias("payload"), hit_levels_of_line("line", ch, level_regex).alias("levels")]
+        return lines.select(*keep, F.inline(F.array(F.struct(*fields))))
     toks = lines.select(*keep, tokenize("line", delimiter).alias("_tokens"))
     fields = []
     if with_time:

@@ -17,11 +17,11 @@ from logspan.operators import intervals as iv
 from logspan.operators import lines as ln
 from logspan.operators import quality as q
 from logspan.operators import reports as rp
-from logspan.sources.tables import read_table
+from logspan.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    return spread(read_table(spark, tables_dir, "log_lines"))
 
 
 def _set(spark: SparkSession, tables_dir: str, name: str) -> iv.IntervalSet:

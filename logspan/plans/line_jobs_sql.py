@@ -230,3 +230,46 @@ FROM p"""
 
 RECORDS_LEVEL_MIX_SQL = """SELECT run_id, level, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER (PARTITION BY run_id) AS share
 FROM log_records GROUP BY run_id, level"""
+
+LAYOUT = r"(?s)^([^ ]+) \[(.*?)\] (\w+) +(?:([^ ]+) )??- (.*)\z"
+
+
+def _layout(i: int) -> str:
+    return f"CASE WHEN regexp_matches(line, '{LAYOUT}') THEN regexp_extract(line, '{LAYOUT}', {i}) END"
+
+
+PARSE_LOG_LINES_SQL = f"""SELECT shard, line_no, received_at, {tod(_layout(1))} AS tod_ns, {_layout(2)} AS thread, {_layout(3)} AS level,
+       nullif({_layout(4)}, '') AS logger, {_layout(5)} AS message
+FROM log_lines"""
+
+LEVEL_COUNTS_BY_FIELD_SQL = f"""SELECT level, count(*)::BIGINT AS n FROM (SELECT {_layout(3)} AS level FROM log_lines)
+WHERE level IS NOT NULL GROUP BY level"""
+
+MESSAGE_LENGTH_BY_LEVEL_SQL = f"""WITH {hits_cte()}, m AS (SELECT row_number() OVER () AS rid, {_layout(5)} AS message FROM tok)
+SELECT h.level, max(length(m.message))::BIGINT AS max_len FROM hits h JOIN m USING (rid)
+WHERE m.message IS NOT NULL GROUP BY h.level"""
+
+MULTI_LEVEL_LINES_SQL = f"""WITH {tokens_cte()},
+x AS (SELECT shard, line_no, received_at, {_layout(3)} AS field_level,
+             list_sort(list_distinct(list_filter(list_transform(tokens, lambda x: regexp_extract(x, '{LEVELS}', 0)), lambda x: x <> ''))) AS hit_levels
+      FROM tok)
+SELECT * FROM x WHERE hit_levels <> CASE WHEN field_level IS NULL THEN []::VARCHAR[] ELSE [field_level] END"""
+
+QUARANTINE_BAD_LINES_SQL = f"""WITH {tokens_cte()},
+r AS (SELECT shard, line_no, received_at, line,
+        CASE WHEN rtrim(line, ' ') = '' THEN 'blank'
+             WHEN {tod('tokens[1]')} IS NULL THEN 'bad_time'
+             WHEN len(list_filter(list_transform(tokens, lambda x: regexp_extract(x, '{LEVELS}', 0)), lambda x: x <> '')) = 0 THEN 'no_level'
+             WHEN NOT regexp_matches(line, '{LAYOUT}') THEN 'bad_layout' END AS reason
+      FROM tok)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+INGEST_LOG_LINES_SQL = f"""WITH f AS (SELECT shard, line_no, arg_min(line, received_at) AS line, min(received_at) AS received_at
+           FROM log_lines GROUP BY shard, line_no),
+p AS (SELECT shard, line_no, {_SHARD_DAY} AS day, {tod(_layout(1))} AS tod_ns, {_layout(2)} AS thread, {_layout(3)} AS level,
+             nullif({_layout(4)}, '') AS logger, {_layout(5)} AS message, received_at FROM f)
+SELECT * FROM p WHERE level IS NOT NULL AND tod_ns IS NOT NULL AND day IS NOT NULL"""
+
+STREAM_INTERVAL_LEVEL_COUNTS_SQL = _interval_report("seconds", payloads=False)
+
+STREAM_ERROR_RANKING_SQL = f"""SELECT rank, n, interval_label FROM ({RANK_ERROR_INTERVALS_SQL})"""

@@ -103,6 +103,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions than cores.
+
+    A small table stored in a few row groups would otherwise leave most cores idle
+    during the regex work on its lines; a large table has many more splits than
+    cores and is passed through untouched, so it is never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (a Parquet file or folder) from ``tables_dir`` with its declared schema."""
     reader = spark.read

@@ -42,6 +42,11 @@ CASES = [
     ("late_shards", lj.late_shards, sql.LATE_SHARDS_SQL),
     ("scan_report", lj.scan_report, sql.SCAN_REPORT_SQL),
     ("records_level_mix", rj.records_level_mix, sql.RECORDS_LEVEL_MIX_SQL),
+    ("parse_log_lines", lj.parse_log_lines, sql.PARSE_LOG_LINES_SQL),
+    ("level_counts_by_field", lj.level_counts_by_field, sql.LEVEL_COUNTS_BY_FIELD_SQL),
+    ("message_length_by_level", lj.message_length_by_level, sql.MESSAGE_LENGTH_BY_LEVEL_SQL),
+    ("multi_level_lines", lj.multi_level_lines, sql.MULTI_LEVEL_LINES_SQL),
+    ("quarantine_bad_lines", lj.quarantine_bad_lines, sql.QUARANTINE_BAD_LINES_SQL),
 ]
 
 
