@@ -28,8 +28,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def split_pieces(line: Column | str, delimiter: str = DEFAULT_DELIMITER) -> Column:
+    """array<string>: every piece between delimiter matches, trailing empty pieces included."""
+    return F.split(_col(line), delimiter, -1)
+
+
+def drop_trailing_empty(pieces: Column | str) -> Column:
+    """array<string>: ``pieces`` without its trailing empty pieces, following String.split."""
+    pieces = _col(pieces)
+    # 1-based position, counted from the end, of the last non-empty piece; 0 when all are empty.
+    last_filled = F.array_position(F.reverse(F.transform(pieces, lambda p: p != "")), F.lit(True))
+    return (
+        F.when(F.size(pieces) <= 1, pieces)
+        .when(last_filled == 0, F.array().cast("array<string>"))
+        .otherwise(F.slice(pieces, 1, F.size(pieces) - last_filled + 1))
+    )
+
+
 def tokenize(line: Column | str, delimiter: str = DEFAULT_DELIMITER) -> Column:
-    """array<string>: the line split at every match of ``delimiter``, trailing empty tokens dropped."""
+    """array<string>: the line split at every match of ``delimiter``, trailing empty tokens dropped.
+
+    As one expression this refers to the split several times; DataFrame operators
+    that tokenize many lines project ``split_pieces`` first and apply
+    ``drop_trailing_empty`` to that column, so each line is split once.
+    """
     pieces = F.split(_col(line), delimiter, -1)
     # 1-based position, counted from the end, of the last non-empty piece; 0 when all are empty.
     last_filled = F.array_position(F.reverse(F.transform(pieces, lambda p: p != "")), F.lit(True))

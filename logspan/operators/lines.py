@@ -18,6 +18,7 @@ from logspan.functions.text import (
     DEFAULT_LEVEL_REGEX,
     ERROR_REGEX,
     fast_path,
+    drop_trailing_empty,
     first_token,
     first_token_of_line,
     hit_levels_of_line,
@@ -25,7 +26,7 @@ from logspan.functions.text import (
     hit_levels,
     level_hits,
     payload,
-    tokenize,
+    split_pieces,
 )
 from logspan.functions.times import parse_time_of_day
 
@@ -33,8 +34,9 @@ LINE_KEY = ("shard", "line_no", "received_at")
 
 
 def tokenized(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, keep: Sequence[str] = LINE_KEY) -> DataFrame:
-    """keep columns plus tokens, one row per input row."""
-    return lines.select(*keep, tokenize("line", delimiter).alias("tokens"))
+    """keep columns plus tokens, one row per input row; each line is split once."""
+    pieces = lines.select(*keep, split_pieces("line", delimiter).alias("_pieces"))
+    return pieces.select(*keep, drop_trailing_empty("_pieces").alias("tokens"))
 
 
 def line_parts(
@@ -54,7 +56,7 @@ def line_parts(
             fields.append(parse_time_of_day(F.substring_index("line", ch, 1)).alias("tod_ns"))
         fields += [payload_of_line("line", ch).alias("payload"), hit_levels_of_line("line", ch, level_regex).alias("levels")]
         return lines.select(*keep, F.inline(F.array(F.struct(*fields))))
-    toks = lines.select(*keep, tokenize("line", delimiter).alias("_tokens"))
+    toks = tokenized(lines, delimiter, keep).withColumnRenamed("tokens", "_tokens")
     fields = []
     if with_time:
         fields.append(parse_time_of_day(first_token("_tokens")).alias("tod_ns"))
