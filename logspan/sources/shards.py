@@ -2,11 +2,21 @@
 
 Within a day, lines are taken in (ts, tie) order and a line starts a new file when
 the current file already holds ``max_bytes`` bytes or more (UTF-8 bytes of its
-lines plus one newline each).  That rule depends on where the previous file ended,
-so numbering is a scan in order.  Lines are hash-partitioned by day and sorted
-inside each task, and a pandas iterator carries the running size across Arrow
-batches, so memory stays at one batch however large a day is; days are numbered
-in parallel, one day per task at a time.
+lines plus one newline each).  That rule depends on where the previous file
+ended, so it looks sequential; it is computed in parallel in three steps over
+range partitions of the ordered lines (a hot day spreads over many partitions):
+
+1. Every partition summarises how its first day's slice reacts to the bytes
+   already held by the open file when the slice begins.  Only the position of
+   the slice's first new file depends on that carry; from each possible first
+   position the rest is fixed, and the outcomes (files started, bytes held at the
+   end) collapse into a few runs of equal outcome.  Later days inside the
+   partition start fresh.
+2. The per-partition summaries (a few numbers each) are chained in partition
+   order to give each partition its carry and first file number.
+3. Every partition numbers its lines from that carry.
+
+The ordered lines are checkpointed once, so steps 1 and 3 see the same partitions.
 """
 
 from __future__ import annotations
@@ -15,16 +25,125 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.IntegerType()),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
+        T.StructField("first_rows", T.LongType()),
+        T.StructField("first_total", T.LongType()),
+        # Runs of consecutive candidate first-file lines with equal outcome, by the
+        # start offset of their last line: a carry h gives the first run whose last
+        # offset is >= max_bytes - h; files and exit held of that run apply.
+        T.StructField("run_offsets", T.ArrayType(T.LongType())),
+        T.StructField("run_files", T.ArrayType(T.LongType())),
+        T.StructField("run_exit", T.ArrayType(T.LongType())),
+        # The last day of the partition, numbered from a fresh start (when it is not the first day).
+        T.StructField("last_files", T.LongType()),
+        T.StructField("last_exit", T.LongType()),
+    ]
+)
+
+
+def _chains(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every line j as a file start: files started from j on, bytes held at the end, start offsets."""
+    n = len(sizes)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if n else np.zeros(0, dtype=np.int64)
+    total = int(sizes.sum()) if n else 0
+    nxt = np.searchsorted(starts, starts + max_bytes, side="left")
+    files = np.zeros(n, dtype=np.int64)
+    exit_held = np.zeros(n, dtype=np.int64)
+    for j in range(n - 1, -1, -1):
+        k = nxt[j]
+        if k >= n:
+            files[j], exit_held[j] = 1, total - starts[j]
+        else:
+            files[j], exit_held[j] = 1 + files[k], exit_held[k]
+    return files, exit_held, starts
+
+
+def _summarise(max_bytes: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        frames = [b for b in batches if not b.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        days = pdf["day"].to_numpy()
+        sizes = pdf["nbytes"].to_numpy(dtype=np.int64)
+        first_day, last_day = days[0], days[-1]
+        first = sizes[days == first_day]
+        files, exit_held, starts = _chains(first, max_bytes)
+        # Candidates for the first new file: every line starting within max_bytes of
+        # the slice, and the first line after them.
+        within = int(np.count_nonzero(starts <= max_bytes))
+        offs, fls, exs = [], [], []
+        for j in range(min(len(first), within + 1)):
+            if offs and fls[-1] == files[j] and exs[-1] == exit_held[j]:
+                offs[-1] = int(starts[j])
+                continue
+            offs.append(int(starts[j]))
+            fls.append(int(files[j]))
+            exs.append(int(exit_held[j]))
+        last_files = last_exit = None
+        if last_day != first_day:
+            lf, le, _ = _chains(sizes[days == last_day], max_bytes)
+            last_files, last_exit = int(lf[0]), int(le[0])
+        yield pd.DataFrame(
+            {
+                "part": [part],
+                "first_day": [first_day],
+                "last_day": [last_day],
+                "first_rows": [len(first)],
+                "first_total": [int(first.sum())],
+                "run_offsets": [offs],
+                "run_files": [fls],
+                "run_exit": [exs],
+                "last_files": [last_files],
+                "last_exit": [last_exit],
+            }
+        )
+
+    return run
+
 
-def _number_files(max_bytes: int):
+def _chain_partitions(summaries: list, max_bytes: int) -> dict[int, tuple[int, int]]:
+    """Partition -> (bytes held when its first day's slice begins, number of the open file)."""
+    carry: dict[int, tuple[int, int]] = {}
+    day, held, open_no = None, 0, -1
+    for s in sorted(summaries, key=lambda r: r["part"]):
+        if s["first_day"] != day:
+            day, held, open_no = s["first_day"], max_bytes, -1  # a fresh day: the first line opens file 0
+        carry[s["part"]] = (held, open_no)
+        need = max_bytes - held
+        runs = list(zip(s["run_offsets"], s["run_files"], s["run_exit"]))
+        chosen = None
+        for last_off, fl, ex in runs:
+            if last_off >= need:
+                chosen = (fl, ex)
+                break
+        if chosen is None:
+            # No line of the slice starts at or past the need: the open file takes the whole slice.
+            held, files = held + s["first_total"], 0
+        else:
+            files, held = chosen
+        open_no += files
+        if s["last_day"] != s["first_day"]:
+            day, open_no, held = s["last_day"], s["last_files"] - 1, s["last_exit"]
+    return carry
+
+
+def _number(max_bytes: int, carry: dict[int, tuple[int, int]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        held, open_no = carry.get(part, (max_bytes, -1))
         day = None
-        shard_no = 0
-        held = 0
+        first = True
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -32,11 +151,13 @@ def _number_files(max_bytes: int):
             sizes = pdf["nbytes"].to_numpy(dtype=np.int64)
             out = np.empty(len(pdf), dtype=np.int32)
             for i in range(len(pdf)):
-                if days[i] != day:
-                    day, shard_no, held = days[i], 0, 0
-                elif held >= max_bytes:
-                    shard_no, held = shard_no + 1, 0
-                out[i] = shard_no
+                if first:
+                    day, first = days[i], False
+                elif days[i] != day:
+                    day, held, open_no = days[i], max_bytes, -1
+                if held >= max_bytes:
+                    open_no, held = open_no + 1, 0
+                out[i] = open_no
                 held += int(sizes[i])
             yield pdf.drop(columns=["nbytes"]).assign(shard_no=out)
 
@@ -44,13 +165,26 @@ def _number_files(max_bytes: int):
 
 
 def assign_shards(lines: DataFrame, day_col: str, order_cols: list[str], max_bytes: int = 100_000) -> DataFrame:
-    """Adds shard_no (0, 1, 2 per day) to rows with a ``line``; see the module docstring for the rule."""
+    """Adds shard_no (0, 1, 2 per day) to rows with a ``line``; see the module docstring for the rule.
+
+    The input must have a ``line`` column, ``day_col`` and the ``order_cols`` that
+    fix the order within a day.  The session's checkpoint folder keeps the ordered
+    lines between the steps.
+    """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
+    spark = lines.sparkSession
     sized = lines.withColumn("nbytes", (F.octet_length("line") + 1).cast("long"))
-    ordered = sized.repartition(day_col).sortWithinPartitions(day_col, *order_cols)
+    parts = max(spark.sparkContext.defaultParallelism, sized.rdd.getNumPartitions())
+    ordered = sized.repartitionByRange(parts, day_col, *order_cols).sortWithinPartitions(day_col, *order_cols)
+    ordered = ordered.withColumnRenamed(day_col, "day") if day_col != "day" else ordered
+    # Steps 1 and 3 must see identical partitions and row order, so the ordered rows are kept once.
+    ordered = ordered.checkpoint(eager=True)
+    summaries = ordered.select("day", "nbytes").mapInPandas(_summarise(max_bytes), _SUMMARY_SCHEMA).collect()
+    carry = _chain_partitions([s.asDict() for s in summaries], max_bytes)
     schema = T.StructType([f for f in ordered.schema.fields if f.name != "nbytes"] + [T.StructField("shard_no", T.IntegerType())])
-    return ordered.mapInPandas(_number_files(max_bytes), schema)
+    numbered = ordered.mapInPandas(_number(max_bytes, carry), schema)
+    return numbered.withColumnRenamed("day", day_col) if day_col != "day" else numbered
 
 
 def write_shards(assigned: DataFrame, folder: str, day_col: str, order_cols: list[str]) -> None:

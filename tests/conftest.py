@@ -24,8 +24,8 @@ def spark():
         .config("spark.ui.enabled", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
