@@ -173,15 +173,30 @@ def level_for(u: Column, spans: tuple[tuple[float, float, str], ...]) -> Column:
     return F.lit("INFO") if out is None else out.otherwise(F.lit("INFO"))
 
 
-def assign_levels(draws: DataFrame, runs: list[RunSettings]) -> DataFrame:
-    """run_id, u, level for draws (run_id, u) of the given valid runs."""
+def range_sets(runs: DataFrame, ranges: DataFrame) -> dict[int, tuple[tuple[float, float, str], ...]]:
+    """Run id -> its distinct (lo, hi, LEVEL) ranges, for every run whose ranges are valid.
+
+    Ranges are a short configuration list per run, so they are read to the driver
+    and become literal CASE chains in the plans that draw levels.
+    """
+    valid = validate_level_ranges(runs, ranges).where("valid").select("run_id")
+    rows = ranges.join(valid, "run_id", "inner").select("run_id", "lo", "hi", F.upper("level").alias("level")).collect()
+    out: dict[int, set] = {}
+    for r in rows:
+        out.setdefault(r["run_id"], set()).add((float(r["lo"]), float(r["hi"]), r["level"]))
+    return {k: tuple(sorted(v)) for k, v in out.items()}
+
+
+def assign_levels(draws: DataFrame, spans_by_run: dict[int, tuple[tuple[float, float, str], ...]]) -> DataFrame:
+    """run_id, u, level for draws (run_id, u) of the runs in ``spans_by_run``; other runs give no rows."""
+    if not spans_by_run:
+        return draws.where(F.lit(False)).select("run_id", "u", F.lit(None).cast("string").alias("level"))
     level = None
-    for r in runs:
-        cond = F.col("run_id") == F.lit(r.run_id)
-        lv = level_for(F.col("u"), r.ranges)
+    for run_id, spans in sorted(spans_by_run.items()):
+        cond = F.col("run_id") == F.lit(run_id)
+        lv = level_for(F.col("u"), spans)
         level = F.when(cond, lv) if level is None else level.when(cond, lv)
-    valid_ids = [r.run_id for r in runs]
-    return draws.where(F.col("run_id").isin(valid_ids)).select("run_id", "u", level.alias("level"))
+    return draws.where(F.col("run_id").isin(list(spans_by_run))).select("run_id", "u", level.alias("level"))
 
 
 def _key(run: RunSettings) -> Column:

@@ -36,6 +36,11 @@ def valid_runs(spark: SparkSession, tables_dir: str) -> list[g.RunSettings]:
     return [load_run(spark, tables_dir, r["run_id"]) for r in checked]
 
 
+def level_range_sets(spark: SparkSession, tables_dir: str) -> dict[int, tuple[tuple[float, float, str], ...]]:
+    """Ranges of every run whose level ranges are valid."""
+    return g.range_sets(*_tables(spark, tables_dir))
+
+
 def random_messages(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
     """id, message: the random message bodies of a run."""
     return g.random_messages(spark, load_run(spark, tables_dir, run_id))

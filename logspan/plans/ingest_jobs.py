@@ -12,23 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logspan.functions.layout import parse_layout
 from logspan.functions.text import shard_day
 from logspan.plans.line_jobs import level_totals_by_day_frame
 from logspan.sources.tables import read_table
-from logspan.workspace import fresh_dir
+from logspan.workspace import fresh_dir, path_exists
 
 CLEAN_COLUMNS = ("shard", "line_no", "day", "tod_ns", "thread", "level", "logger", "message", "received_at")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, path)
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
@@ -105,13 +100,15 @@ def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame | None:
 def merge_batch(spark: SparkSession, batch_lines: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Add one batch's per-day level hits to the stored totals; False when the batch was merged before."""
     log = _batch_log(spark, store_dir)
-    version = 0
+    version, current = 0, None
     if log is not None:
-        if log.where(F.col("batch_id") == batch_id).limit(1).count():
+        # The batch log is one small row per merged batch.
+        done = log.agg(F.max("version").alias("v"), F.max((F.col("batch_id") == batch_id).cast("int")).alias("seen")).collect()[0]
+        if done["seen"]:
             return False
-        version = log.agg(F.max("version")).collect()[0][0] + 1
+        version = done["v"] + 1
+        current = spark.read.parquet(f"{store_dir}/v={done['v']}")
     delta = level_totals_by_day_frame(batch_lines)
-    current = stored_totals(spark, store_dir)
     if current is not None:
         merged = (
             current.alias("c")

@@ -5,7 +5,9 @@ import pytest
 from logspan.operators.intervals import IntervalSetError
 from logspan.plans import line_jobs as lj
 from logspan.plans import line_jobs_sql as sql
+from logspan.plans import generator_jobs as gj
 from logspan.plans import record_jobs as rj
+from logspan.plans import record_jobs_sql as rsql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -64,3 +66,18 @@ def test_matches_duckdb(spark, request, which, name, job, statement):
             job(spark, tables_dir)
         return
     assert_same(job(spark, tables_dir), duck(tables_dir), statement)
+
+
+RECORD_CASES = [
+    ("render_log_lines", rj.render_log_lines, rsql.RENDER_LOG_LINES_SQL),
+    ("validate_interval_sets", lj.validate_interval_sets, rsql.VALIDATE_INTERVAL_SETS_SQL),
+    ("validate_level_ranges", gj.validate_level_ranges, rsql.VALIDATE_LEVEL_RANGES_SQL),
+    ("validate_generator_runs", gj.validate_generator_runs, rsql.VALIDATE_GENERATOR_RUNS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,statement", RECORD_CASES, ids=[c[0] for c in RECORD_CASES])
+def test_record_jobs_match_duckdb(spark, request, which, name, job, statement):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(job(spark, tables_dir), duck(tables_dir), statement)
