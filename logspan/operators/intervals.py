@@ -18,6 +18,7 @@ checked against ``MAX_BROADCAST_INTERVALS`` before it is broadcast.
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,8 @@ from logspan.functions.times import format_time_of_day, parse_time_of_day
 BIN_NS = 60 * 1_000_000_000
 # Interval sets up to this size are broadcast to every task; larger ones are shuffled.
 MAX_BROADCAST_INTERVALS = 200_000
+# Interval sets up to this size have their winning segments computed from the validated rows.
+MAX_LOCAL_INTERVALS = 20_000
 
 CLOSED_MODES = ("neither", "left", "right", "both")
 
@@ -71,6 +74,8 @@ class IntervalSet:
     name: str
     table: DataFrame
     rows: int
+    # (ordinal, start_ns, end_ns, interval_label) of a small set, read with its validation.
+    local: tuple | None = None
 
 
 def load_interval_set(interval_sets: DataFrame, set_name: str) -> IntervalSet:
@@ -96,7 +101,10 @@ def load_interval_set(interval_sets: DataFrame, set_name: str) -> IntervalSet:
             f"e.g. ordinal {ex['ordinal']}: start {ex['start_time']!r}, end {ex['end_time']!r}"
         )
     table = iv.select(F.col("ordinal").cast("int").alias("ordinal"), "start_ns", "end_ns", "interval_label")
-    return IntervalSet(set_name, table, int(stats["n"]))
+    local = None
+    if stats["n"] <= MAX_LOCAL_INTERVALS:
+        local = tuple(tuple(r) for r in table.collect())
+    return IntervalSet(set_name, table, int(stats["n"]), local)
 
 
 def interval_table(interval_sets: DataFrame, set_name: str) -> DataFrame:
@@ -184,6 +192,64 @@ def validate_interval_sets(interval_sets: DataFrame) -> DataFrame:
     )
 
 
+def winning_segments(rows, closed: str = "neither") -> list[tuple[int, int, bool, int, str]]:
+    """(seg_lo, seg_hi, point, ordinal, interval_label) of every covered segment, from a small set's rows.
+
+    One sweep over the sorted bounds with a heap of active intervals keyed by
+    ordinal (expired entries are dropped when they reach the top), so the winner
+    of every segment costs O(log n).
+    """
+    _check_closed(closed)
+    valid = [r for r in rows if r[1] < r[2]]
+    label = {r[0]: r[3] for r in valid}
+    by_start: dict[int, list[tuple[int, int]]] = {}
+    for o, a, b, _ in valid:
+        by_start.setdefault(a, []).append((o, b))
+    bounds = sorted({r[1] for r in valid} | {r[2] for r in valid})
+    heap: list[tuple[int, int]] = []
+    out = []
+
+    def top(max_end_excluded: int) -> int | None:
+        while heap and heap[0][1] <= max_end_excluded:
+            heapq.heappop(heap)
+        return heap[0][0] if heap else None
+
+    for k, b in enumerate(bounds):
+        while heap and heap[0][1] < b:
+            heapq.heappop(heap)
+        before_right = heap[0][0] if heap else None  # start < b <= end
+        before_open = top(b)  # start < b < end
+        starting = by_start.get(b, [])
+        first_here = min((o for o, _ in starting), default=None)
+        for o, e in starting:
+            heapq.heappush(heap, (o, e))
+        if closed == "neither":
+            point = before_open
+        elif closed == "right":
+            point = before_right
+        elif closed == "left":
+            point = min((x for x in (before_open, first_here) if x is not None), default=None)
+        else:
+            point = min((x for x in (before_right, first_here) if x is not None), default=None)
+        if point is not None:
+            out.append((b, b, True, point, label[point]))
+        if k + 1 < len(bounds):
+            stretch = top(b)
+            if stretch is not None:
+                out.append((b, bounds[k + 1], False, stretch, label[stretch]))
+    return out
+
+
+_SEGMENT_SCHEMA = "seg_lo long, seg_hi long, point boolean, ordinal int, interval_label string"
+
+
+def _winners(ivs: IntervalSet, closed: str) -> DataFrame:
+    if ivs.local is not None:
+        spark = ivs.table.sparkSession
+        return spark.createDataFrame(winning_segments(ivs.local, closed), _SEGMENT_SCHEMA)
+    return segments(ivs.table, closed).where("winner").select("seg_lo", "seg_hi", "point", "ordinal", "interval_label")
+
+
 def _segment_bins(segs: DataFrame) -> DataFrame:
     return segs.withColumn(
         "seg_bin", F.explode(F.sequence(F.floor(F.col("seg_lo") / BIN_NS), F.floor(F.col("seg_hi") / BIN_NS)))
@@ -207,10 +273,7 @@ def assign(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns", closed:
 
     Lines with a NULL time or in no interval are dropped; repeats are kept.
     """
-    winners = segments(ivs.table, closed).where("winner").select(
-        "seg_lo", "seg_hi", "point", "ordinal", "interval_label"
-    )
-    lookup = _maybe_broadcast(_segment_bins(winners), ivs)
+    lookup = _maybe_broadcast(_segment_bins(_winners(ivs, closed)), ivs)
     t = F.col(tod_col)
     keyed = lines.withColumn("_bin", F.floor(t / BIN_NS))
     joined = keyed.join(lookup, (F.col("_bin") == F.col("seg_bin")) & _in_segment(t), "inner")
@@ -219,7 +282,7 @@ def assign(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns", closed:
 
 def keep_in_intervals(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns", closed: str = "neither") -> DataFrame:
     """Left semi join: the lines whose time lies inside at least one interval, each kept once."""
-    covered = segments(ivs.table, closed).select("seg_lo", "seg_hi", "point").distinct()
+    covered = _winners(ivs, closed).select("seg_lo", "seg_hi", "point")
     lookup = _maybe_broadcast(_segment_bins(covered), ivs)
     t = F.col(tod_col)
     keyed = lines.withColumn("_bin", F.floor(t / BIN_NS))

@@ -187,3 +187,31 @@ def test_pattern_instances_are_greedy_and_non_overlapping(spark):
 def test_code_point_lengths(spark):
     df = spark.createDataFrame([("10:00:00.000 [t] INFO  - a\U0001F600",), ("10:00:00.000 [t] INFO  - é",)], "line string")
     assert dict(rp.max_payload_length(df).collect()) == {"INFO": 2}
+
+
+def _brute(rows, t, closed):
+    def inside(a, b):
+        lo = a <= t if closed in ("left", "both") else a < t
+        hi = t <= b if closed in ("right", "both") else t < b
+        return a < b and lo and hi
+
+    hits = [o for o, a, b, _ in rows if inside(a, b)]
+    return min(hits) if hits else None
+
+
+@pytest.mark.parametrize("closed", ["neither", "left", "right", "both"])
+def test_winning_segments_match_brute_force(closed):
+    import random
+
+    rnd = random.Random(7)
+    for _ in range(200):
+        rows = []
+        for o in rnd.sample(range(1, 30), rnd.randint(1, 8)):
+            a, b = rnd.randint(0, 20), rnd.randint(0, 20)
+            rows.append((o, a, b, f"{a}-{b}"))
+        segs = iv.winning_segments(rows, closed)
+        for t2 in range(-2, 46):
+            t = t2 / 2
+            found = [o for lo, hi, point, o, _ in segs if (t == lo if point else lo < t < hi)]
+            assert len(found) <= 1
+            assert (found[0] if found else None) == _brute(rows, t, closed)
