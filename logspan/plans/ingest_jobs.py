@@ -56,15 +56,20 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
     re-delivered batch adds nothing.
     """
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    fresh = classify(first_copies(lines))
-    for path in (clean_path, quarantine_path):
-        if _exists(spark, path):
-            seen = spark.read.parquet(path).select("shard", "line_no")
-            fresh = fresh.join(seen, ["shard", "line_no"], "left_anti")
-    # Keep the classified batch once, so both outputs come from the same rows.
+    # Keep the classified batch once, so the checks and both outputs see the same rows.
     staged = fresh_dir(spark, "ingest-batch")
-    fresh.write.parquet(staged)
+    classify(first_copies(lines)).write.parquet(staged)
     batch = spark.read.parquet(staged)
+    if _exists(spark, clean_path):
+        # A line's day comes from its shard name, so only the batch's days of the clean
+        # table can hold it: those partitions alone are read.
+        days = [r[0] for r in batch.where(F.col("day").isNotNull()).select("day").distinct().collect()]
+        if days:
+            seen = spark.read.parquet(clean_path).where(F.col("day").isin(days)).select("day", "shard", "line_no")
+            batch = batch.join(seen, ["day", "shard", "line_no"], "left_anti")
+    if _exists(spark, quarantine_path):
+        seen = spark.read.parquet(quarantine_path).select("shard", "line_no")
+        batch = batch.join(seen, ["shard", "line_no"], "left_anti")
     batch.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("append").partitionBy("day").parquet(
         clean_path
     )

@@ -37,7 +37,8 @@ def start_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str
     records = g.records_for_ids(ids, run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{out_dir}/records/batch={batch_id}")
+        # One folder per batch id, replaced on a retry, so a re-run batch writes its rows once.
+        batch.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
         kept = batch.sparkSession.read.parquet(f"{out_dir}/records/batch={batch_id}")
         dated = kept.select("id", "ts", "line", F.to_date("ts").alias("day"))
         write_shards(assign_shards(dated, "day", ["ts", "id"]), f"{out_dir}/shards/batch={batch_id}", "day", ["ts", "id"])

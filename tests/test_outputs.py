@@ -96,3 +96,30 @@ def test_settings_checks(spark, sf001):
     assert runs[3]["reason"] == "frequency" and runs[3]["min_len"] == 10
     assert runs[4]["reason"] == "symbols"
     assert runs[7]["reason"] == "len_span"
+
+
+def test_ingest_rerun_adds_nothing(spark, odd, tmp_path):
+    from logspan.plans import ingest_jobs as ij
+    from logspan.sources.tables import read_table
+
+    out = str(tmp_path / "ingest")
+    lines = read_table(spark, odd, "log_lines")
+    ij.ingest_batch(spark, lines, out)
+    first = spark.read.parquet(f"{out}/clean").count(), spark.read.parquet(f"{out}/quarantine").count()
+    ij.ingest_batch(spark, lines, out)
+    again = spark.read.parquet(f"{out}/clean").count(), spark.read.parquet(f"{out}/quarantine").count()
+    assert first == again
+    keys = lines.select("shard", "line_no").distinct().count()
+    assert first[0] + first[1] == keys
+
+
+def test_merge_is_idempotent(spark, sf001, tmp_path):
+    from logspan.plans import ingest_jobs as ij
+    from logspan.sources.tables import read_table
+
+    store = str(tmp_path / "totals")
+    lines = read_table(spark, sf001, "log_lines")
+    assert ij.merge_batch(spark, lines, store, "all")
+    before = spark_rows(ij.stored_totals(spark, store))
+    assert not ij.merge_batch(spark, lines, store, "all")
+    assert spark_rows(ij.stored_totals(spark, store)) == before
