@@ -21,7 +21,7 @@ from logspan.functions.times import parse_time_of_day
 from logspan.functions.text import first_token, tokenize
 from logspan.operators import intervals as iv
 from logspan.operators import reports as rp
-from logspan.sources.reports import write_report
+from logspan.sources.reports import write_ragged, write_report
 from logspan.sources.tables import read_table
 from logspan.sources.text_shards import read_lines, scan_log_lines
 from logspan.workspace import fresh_dir
@@ -71,11 +71,25 @@ def _interval_set(spark: SparkSession, tables_dir: str, s: ReportSettings) -> iv
     return iv.load_interval_set(read_table(spark, tables_dir, "interval_sets"), s.interval_set)
 
 
-def _finish(spark: SparkSession, rows: DataFrame, out_dir: str, order_by: list[str], separator: str) -> DataFrame:
-    """Keep the rows as Parquet, write the single report file from them, return them."""
+REPORT_STYLES = ("quoted", "ragged")
+
+
+def _finish(
+    spark: SparkSession, rows: DataFrame, out_dir: str, order_by: list[str], separator: str, style: str = "quoted"
+) -> DataFrame:
+    """Keep the rows as Parquet, write the single report file from them, return them.
+
+    ``style`` 'quoted' writes CSV that reads back exactly; 'ragged' writes the
+    original unquoted shape (fields and list items joined by the separator).
+    """
+    if style not in REPORT_STYLES:
+        raise ReportSettingsError(f"style must be one of {REPORT_STYLES}, not {style!r}")
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
     kept = spark.read.parquet(f"{out_dir}/rows")
-    write_report(kept, f"{out_dir}/report", order_by, separator)
+    if style == "quoted":
+        write_report(kept, f"{out_dir}/report", order_by, separator)
+    else:
+        write_ragged(kept, f"{out_dir}/report", order_by, separator)
     return kept
 
 
@@ -100,10 +114,12 @@ def interval_level_report(
     report_name: str = "interval_levels",
     out_dir: str | None = None,
     strict: bool = False,
+    style: str = "quoted",
 ) -> DataFrame:
     """interval_label, level, n, payloads for a by_interval report; written to ``out_dir``/report.
 
     With ``strict``, every line's time must parse or the job fails before writing.
+    ``style`` chooses quoted CSV or the original ragged rows.
     """
     s = load_settings(spark, tables_dir, report_name)
     ivs = _interval_set(spark, tables_dir, s)
@@ -115,7 +131,7 @@ def interval_level_report(
     else:
         lines = read_lines(spark, shards_dir)
     rows = rp.level_counts_by_interval(lines, ivs, s.level_regex, s.line_delimiter)
-    return _finish(spark, rows, out_dir, ["interval_label", "level"], s.csv_delimiter)
+    return _finish(spark, rows, out_dir, ["interval_label", "level"], s.csv_delimiter, style)
 
 
 def interval_pattern_job(
