@@ -354,3 +354,13 @@ def level_totals_by_day(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or fresh_dir(spark, "level-totals-by-day")
     level_totals_by_day_frame(_lines(spark, tables_dir)).write.mode("overwrite").partitionBy("day").parquet(out_dir)
     return spark.read.schema("level string, n long, day date").parquet(out_dir).select("day", "level", "n")
+
+
+def shard_line_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing line numbers per shard, to ask for re-delivery."""
+    return q.shard_line_gaps(_lines(spark, tables_dir))
+
+
+def hourly_error_share_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per writing host and hour of day: lines, error hits and their share."""
+    return q.hourly_error_share_by_source(_lines(spark, tables_dir))

@@ -273,3 +273,14 @@ SELECT * FROM p WHERE level IS NOT NULL AND tod_ns IS NOT NULL AND day IS NOT NU
 STREAM_INTERVAL_LEVEL_COUNTS_SQL = _interval_report("seconds", payloads=False)
 
 STREAM_ERROR_RANKING_SQL = f"""SELECT rank, n, interval_label FROM ({RANK_ERROR_INTERVALS_SQL})"""
+
+SHARD_LINE_GAPS_SQL = """WITH p AS (SELECT DISTINCT shard, line_no FROM log_lines),
+w AS (SELECT shard, line_no, coalesce(lag(line_no) OVER (PARTITION BY shard ORDER BY line_no), 0) AS prev FROM p)
+SELECT shard, prev + 1 AS gap_start, line_no - 1 AS gap_end, line_no - prev - 1 AS missing FROM w WHERE line_no - prev > 1"""
+
+HOURLY_ERROR_SHARE_BY_SOURCE_SQL = f"""WITH {tokens_cte()},
+t AS (SELECT source, ({tod('tokens[1]')} // {NS_H})::INTEGER AS hour,
+             len(list_filter(list_transform(tokens, lambda x: regexp_extract(x, '{ERRORS}', 0)), lambda x: x <> '')) AS errors
+      FROM tok)
+SELECT source, hour, count(*)::BIGINT AS lines, sum(errors)::BIGINT AS error_hits, sum(errors) / count(*) AS error_share
+FROM t WHERE hour IS NOT NULL GROUP BY source, hour"""

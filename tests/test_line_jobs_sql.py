@@ -49,6 +49,8 @@ CASES = [
     ("message_length_by_level", lj.message_length_by_level, sql.MESSAGE_LENGTH_BY_LEVEL_SQL),
     ("multi_level_lines", lj.multi_level_lines, sql.MULTI_LEVEL_LINES_SQL),
     ("quarantine_bad_lines", lj.quarantine_bad_lines, sql.QUARANTINE_BAD_LINES_SQL),
+    ("shard_line_gaps", lj.shard_line_gaps, sql.SHARD_LINE_GAPS_SQL),
+    ("hourly_error_share_by_source", lj.hourly_error_share_by_source, sql.HOURLY_ERROR_SHARE_BY_SOURCE_SQL),
 ]
 
 
