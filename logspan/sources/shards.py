@@ -21,15 +21,20 @@ The ordered lines are checkpointed once, so steps 1 and 3 see the same partition
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The numbering steps run in Python workers.  Shipping this module's functions by
+# value lets executors run them without logspan being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("part", T.IntegerType()),
