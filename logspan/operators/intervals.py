@@ -82,29 +82,38 @@ def load_interval_set(interval_sets: DataFrame, set_name: str) -> IntervalSet:
     """Validate and type one named set.
 
     Raises IntervalSetError when the set has no rows or any bound is NULL or not a
-    clock time.  The check is one small aggregate over the configuration table and
-    runs before any log line is read.
+    clock time.  The check reads only the configuration table and runs before any
+    log line is read.
     """
     iv = parsed_intervals(interval_sets.where(F.col("set_name") == F.lit(set_name)))
-    unreadable = F.col("start_ns").isNull() | F.col("end_ns").isNull()
-    stats = iv.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(unreadable).alias("bad"),
-        F.max_by(F.struct("ordinal", "start_time", "end_time"), unreadable).alias("example"),
-    ).collect()[0]
-    if stats["n"] == 0:
+    table = iv.select(F.col("ordinal").cast("int").alias("ordinal"), "start_ns", "end_ns", "interval_label")
+    # A set is configuration: one read of at most MAX_LOCAL_INTERVALS + 1 rows validates a
+    # small set and keeps its rows for the lookup; a larger one is checked by an aggregate.
+    first = iv.select("ordinal", "start_time", "end_time", "start_ns", "end_ns", "interval_label").limit(
+        MAX_LOCAL_INTERVALS + 1
+    ).collect()
+    if len(first) <= MAX_LOCAL_INTERVALS:
+        bad = [r for r in first if r["start_ns"] is None or r["end_ns"] is None]
+        n, n_bad, example = len(first), len(bad), (bad[0] if bad else None)
+    else:
+        unreadable = F.col("start_ns").isNull() | F.col("end_ns").isNull()
+        stats = iv.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(unreadable).alias("bad"),
+            F.max_by(F.struct("ordinal", "start_time", "end_time"), unreadable).alias("example"),
+        ).collect()[0]
+        n, n_bad, example = stats["n"], stats["bad"], stats["example"]
+    if n == 0:
         raise IntervalSetError(f"interval set {set_name!r} has no intervals")
-    if stats["bad"]:
-        ex = stats["example"]
+    if n_bad:
         raise IntervalSetError(
-            f"interval set {set_name!r} has {stats['bad']} interval(s) with an unreadable bound, "
-            f"e.g. ordinal {ex['ordinal']}: start {ex['start_time']!r}, end {ex['end_time']!r}"
+            f"interval set {set_name!r} has {n_bad} interval(s) with an unreadable bound, "
+            f"e.g. ordinal {example['ordinal']}: start {example['start_time']!r}, end {example['end_time']!r}"
         )
-    table = iv.select(F.col("ordinal").cast("int").alias("ordinal"), "start_ns", "end_ns", "interval_label")
     local = None
-    if stats["n"] <= MAX_LOCAL_INTERVALS:
-        local = tuple(tuple(r) for r in table.collect())
-    return IntervalSet(set_name, table, int(stats["n"]), local)
+    if n <= MAX_LOCAL_INTERVALS:
+        local = tuple((r["ordinal"], r["start_ns"], r["end_ns"], r["interval_label"]) for r in first)
+    return IntervalSet(set_name, table, int(n), local)
 
 
 def interval_table(interval_sets: DataFrame, set_name: str) -> DataFrame:
