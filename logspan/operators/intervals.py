@@ -18,7 +18,9 @@ checked against ``MAX_BROADCAST_INTERVALS`` before it is broadcast.
 
 from __future__ import annotations
 
+import bisect
 import heapq
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -289,6 +291,47 @@ def assign(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns", closed:
     return joined.drop("_bin", "seg_bin", "seg_lo", "seg_hi", "point")
 
 
+_COVERAGE_SCHEMA = "ordinal int, interval_label string, assigned long, shadowed long"
+
+
+def _coverage_small(lines: DataFrame, ivs: IntervalSet, tod_col: str, closed: str) -> DataFrame:
+    spark = ivs.table.sparkSession
+    winners = winning_segments(ivs.local, closed)
+    lookup = _maybe_broadcast(_segment_bins(spark.createDataFrame(winners, _SEGMENT_SCHEMA)), ivs)
+    keyed = lines.select(F.col(tod_col).alias("_t")).withColumn("_bin", F.floor(F.col("_t") / BIN_NS))
+    # Segments are disjoint, so the left join keeps every line once; unplaced lines form the NULL group.
+    per_seg = (
+        keyed.join(lookup, (F.col("_bin") == F.col("seg_bin")) & _in_segment(F.col("_t")), "left")
+        .groupBy("seg_lo", "seg_hi", "point", "ordinal")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .collect()
+    )
+    unplaced = sum(r["rows"] for r in per_seg if r["seg_lo"] is None)
+    placed = [r for r in per_seg if r["seg_lo"] is not None]
+    assigned: dict[int, int] = {}
+    for r in placed:
+        assigned[r["ordinal"]] = assigned.get(r["ordinal"], 0) + r["rows"]
+    stretches = sorted((r["seg_lo"], r["rows"]) for r in placed if not r["point"])
+    points = sorted((r["seg_lo"], r["rows"]) for r in placed if r["point"])
+    s_lo = [x for x, _ in stretches]
+    p_at = [x for x, _ in points]
+    s_sum = [0] + list(itertools.accumulate(n for _, n in stretches))
+    p_sum = [0] + list(itertools.accumulate(n for _, n in points))
+    out = []
+    for o, a, b, label in ivs.local:
+        inside = 0
+        if a < b:
+            # Stretches inside (a, b) start at a bound in [a, b); points by the closed mode.
+            inside += s_sum[bisect.bisect_left(s_lo, b)] - s_sum[bisect.bisect_left(s_lo, a)]
+            lo = bisect.bisect_left(p_at, a) if closed in ("left", "both") else bisect.bisect_right(p_at, a)
+            hi = bisect.bisect_right(p_at, b) if closed in ("right", "both") else bisect.bisect_left(p_at, b)
+            inside += p_sum[max(hi, lo)] - p_sum[lo]
+        got = assigned.get(o, 0)
+        out.append((o, label, got, inside - got))
+    out.append((None, None, unplaced, 0))
+    return spark.createDataFrame(out, _COVERAGE_SCHEMA)
+
+
 def keep_in_intervals(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns", closed: str = "neither") -> DataFrame:
     """Left semi join: the lines whose time lies inside at least one interval, each kept once."""
     covered = _winners(ivs, closed).select("seg_lo", "seg_hi", "point")
@@ -301,9 +344,13 @@ def keep_in_intervals(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns
 def coverage(lines: DataFrame, ivs: IntervalSet, tod_col: str = "tod_ns", closed: str = "neither") -> DataFrame:
     """Per interval: rows assigned to it and rows inside it that a lower ordinal took; plus a row for the rest.
 
-    Lines are counted per segment (a broadcast join and a partial aggregate), and
-    only those per-segment counts meet the segment-to-interval pairs.
+    Lines are counted per segment (a broadcast join and a partial aggregate).  For
+    a small set those few per-segment counts are read back and every interval's
+    inside count is a difference of prefix sums over the sorted segments; a large
+    set joins the counts with its segment-to-interval pairs instead.
     """
+    if ivs.local is not None:
+        return _coverage_small(lines, ivs, tod_col, closed)
     segs = segments(ivs.table, closed)
     seg_keys = segs.select("seg_lo", "seg_hi", "point").distinct()
     lookup = _maybe_broadcast(_segment_bins(seg_keys), ivs)

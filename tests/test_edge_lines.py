@@ -215,3 +215,22 @@ def test_winning_segments_match_brute_force(closed):
             found = [o for lo, hi, point, o, _ in segs if (t == lo if point else lo < t < hi)]
             assert len(found) <= 1
             assert (found[0] if found else None) == _brute(rows, t, closed)
+
+
+@pytest.mark.parametrize("closed", ["neither", "left", "both"])
+def test_coverage_small_and_large_paths_agree(spark, closed):
+    sets = spark.createDataFrame(
+        [(1, "d", 1, "06:00", "09:30"), (2, "d", 2, "09:00", "17:00"), (3, "d", 3, "00:00", "06:00"),
+         (4, "d", 4, "08:00", "10:00"), (5, "d", 5, "12:00", "11:00")],
+        "interval_id long, set_name string, ordinal int, start_time string, end_time string",
+    )
+    small = iv.load_interval_set(sets, "d")
+    large = iv.IntervalSet(small.name, small.table, small.rows, None)
+    toks = ["06:00", "09:00", "09:15", "09:30", "10:00", "05:00", "17:00", "17:30", "08:30", "bad", "00:00"]
+    t = spark.createDataFrame([(x,) for x in toks * 3], "tok string").withColumn("tod_ns", parse_time_of_day("tok"))
+    def rows(ivs):
+        return sorted((tuple(r) for r in iv.coverage(t, ivs, closed=closed).collect()), key=lambda r: (r[0] is None, r[0] or 0))
+
+    a, b = rows(small), rows(large)
+    assert a == b
+    assert sum(r[2] for r in a) == len(toks) * 3
