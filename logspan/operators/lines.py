@@ -33,6 +33,16 @@ from logspan.functions.times import parse_time_of_day
 LINE_KEY = ("shard", "line_no", "received_at")
 
 
+def derive(df: DataFrame, keep: Sequence[str], *columns: F.Column) -> DataFrame:
+    """keep columns plus ``columns``, handed on through a generator.
+
+    A later filter on a derived column cannot be pushed below a generator, so the
+    expression is evaluated once per row instead of once in the filter and again in
+    the projection.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def tokenized(lines: DataFrame, delimiter: str = DEFAULT_DELIMITER, keep: Sequence[str] = LINE_KEY) -> DataFrame:
     """keep columns plus tokens, one row per input row; each line is split once."""
     pieces = lines.select(*keep, split_pieces("line", delimiter).alias("_pieces"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logspan.functions.patterns import DEFAULT_PATTERN, pattern_instances
 from logspan.functions.text import DEFAULT_DELIMITER, DEFAULT_LEVEL_REGEX, ERROR_REGEX
 from logspan.operators.intervals import IntervalSet, assign
-from logspan.operators.lines import explode_levels, line_parts
+from logspan.operators.lines import derive, explode_levels, line_parts
 
 
 def interval_hits(
@@ -122,7 +122,8 @@ def pattern_hits(
 ) -> DataFrame:
     """One row per hit with its payload's pattern instances: keep columns, payload, level, instances."""
     parts = line_parts(lines, level_regex, delimiter, keep=keep, with_time=False)
-    return explode_levels(parts).withColumn("instances", pattern_instances("payload", pattern))
+    hits = explode_levels(parts)
+    return derive(hits, hits.columns, pattern_instances("payload", pattern).alias("instances"))
 
 
 def interval_pattern_report(
@@ -135,7 +136,9 @@ def interval_pattern_report(
 ) -> DataFrame:
     """interval_label[, level], n, instances: hits whose payload holds an instance, and all those instances."""
     hits = interval_hits(lines, ivs, level_regex, delimiter)
-    with_inst = hits.withColumn("instances", pattern_instances("payload", pattern)).where(F.size("instances") > 0)
+    with_inst = derive(hits, hits.columns, pattern_instances("payload", pattern).alias("instances")).where(
+        F.size("instances") > 0
+    )
     keys = ["interval_label", "level"] if by_level else ["interval_label"]
     return with_inst.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

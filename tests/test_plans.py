@@ -32,3 +32,14 @@ def test_token_path_splits_once(spark, sf001):
 def test_counts_use_partial_aggregation(spark, sf001):
     _, physical = _plans(rp.level_counts(read_table(spark, sf001, "log_lines")))
     assert physical.count("HashAggregate") >= 2
+
+
+def test_filters_on_derived_columns_evaluate_them_once(spark, sf001):
+    from logspan.operators.quality import quarantine_bad_lines
+    from logspan.operators.reports import interval_pattern_report
+
+    optimized, _ = _plans(quarantine_bad_lines(read_table(spark, sf001, "log_lines")))
+    assert optimized.count("??- (.*)") == 1 and optimized.count("RLIKE(line") == 1
+    ivs = iv.load_interval_set(read_table(spark, sf001, "interval_sets"), "error_spans")
+    optimized, _ = _plans(interval_pattern_report(read_table(spark, sf001, "log_lines"), ivs))
+    assert optimized.count("regexp_extract_all(payload") == 1
