@@ -20,7 +20,6 @@ from logspan.functions.text import (
     fast_path,
     drop_trailing_empty,
     first_token,
-    first_token_of_line,
     hit_levels_of_line,
     payload_of_line,
     hit_levels,
