@@ -234,3 +234,19 @@ def test_coverage_small_and_large_paths_agree(spark, closed):
     a, b = rows(small), rows(large)
     assert a == b
     assert sum(r[2] for r in a) == len(toks) * 3
+
+
+def test_layout_parse_with_nul_and_odd_threads(spark):
+    # Made-up lines: a NUL inside the message, a thread holding '] ', and a line without the layout.
+    rows = [
+        "10:00:00.000 [t] INFO  a.B - x\u0000y",
+        "10:00:00.000 [a] b] WARN  - m",
+        "10:00:00.000 [t] INFO  a.B - tail  ",
+        "not a log line",
+    ]
+    df = spark.createDataFrame([(x,) for x in rows], "line string")
+    got = [r[0] for r in df.select(parse_layout("line").alias("p")).collect()]
+    assert (got[0]["level"], got[0]["logger"], got[0]["message"]) == ("INFO", "a.B", "x\u0000y")
+    assert (got[1]["thread"], got[1]["level"], got[1]["logger"], got[1]["message"]) == ("a] b", "WARN", None, "m")
+    assert (got[2]["message"], got[2]["tod_ns"]) == ("tail  ", 36000000000000)
+    assert got[3]["level"] is None and got[3]["tod_ns"] is None
