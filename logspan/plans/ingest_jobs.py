@@ -8,8 +8,6 @@ published by a small batch log, so a reader never sees a half-written table.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,40 +102,53 @@ def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame | None:
 
 def merge_batch(spark: SparkSession, batch_lines: DataFrame, store_dir: str, batch_id: str) -> bool:
     """Add one batch's per-day level hits to the stored totals; False when the batch was merged before."""
+    delta = level_totals_by_day_frame(batch_lines).withColumn("batch_id", F.lit(batch_id))
+    return bool(merge_pending(spark, delta, store_dir))
+
+
+def merge_pending(spark: SparkSession, deltas: DataFrame, store_dir: str) -> list[str]:
+    """Add every not yet merged batch of ``deltas`` (batch_id, day, level, n) to the stored totals.
+
+    All pending batches go into one new version of the totals, and each batch id is
+    recorded in the batch log with that version, so merging a batch again changes
+    nothing.  Returns the ids merged now.
+    """
     log = _batch_log(spark, store_dir)
-    version, current = 0, None
+    version, current, seen = 0, None, []
     if log is not None:
         # The batch log is one small row per merged batch.
-        done = log.agg(F.max("version").alias("v"), F.max((F.col("batch_id") == batch_id).cast("int")).alias("seen")).collect()[0]
-        if done["seen"]:
-            return False
-        version = done["v"] + 1
-        current = spark.read.parquet(f"{store_dir}/v={done['v']}")
-    delta = level_totals_by_day_frame(batch_lines)
+        entries = log.collect()
+        seen = [r["batch_id"] for r in entries]
+        version = max(r["version"] for r in entries) + 1
+        current = spark.read.parquet(f"{store_dir}/v={version - 1}")
+    pending = deltas.where(~F.col("batch_id").isin(seen)) if seen else deltas
+    ids = sorted(r[0] for r in pending.select("batch_id").distinct().collect())
+    if not ids:
+        return []
+    delta = pending.groupBy("day", "level").agg(F.sum("n").alias("n"))
     if current is not None:
         merged = (
             current.alias("c")
             .join(delta.alias("d"), ["day", "level"], "full_outer")
-            .select("day", "level", (F.coalesce("c.n", F.lit(0)) + F.coalesce("d.n", F.lit(0))).alias("n"))
+            .select("day", "level", (F.coalesce("c.n", F.lit(0)) + F.coalesce("d.n", F.lit(0))).cast("long").alias("n"))
         )
     else:
-        merged = delta
+        merged = delta.select("day", "level", F.col("n").cast("long").alias("n"))
     merged.write.mode("overwrite").parquet(f"{store_dir}/v={version}")
-    entry = spark.createDataFrame([(batch_id, version)], "batch_id string, version long")
-    entry.write.mode("append").parquet(f"{store_dir}/_batches")
-    return True
+    entries = spark.createDataFrame([(i, version) for i in ids], "batch_id string, version long")
+    entries.write.mode("append").parquet(f"{store_dir}/_batches")
+    return ids
 
 
 def merge_daily_level_totals(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge log_lines batch by batch (one batch per UTC day of received_at) into stored per-day totals."""
+    """Merge log_lines batches (one per UTC day of received_at) into stored per-day totals.
+
+    One pass over the lines gives every arrival batch's per-day totals (a small
+    table keyed by batch), and the batches not yet in the store are merged.
+    """
     store_dir = store_dir or fresh_dir(spark, "daily-level-totals")
     lines = read_table(spark, tables_dir, "log_lines")
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
-    # The distinct arrival days are a short list (one per calendar day); each is one merge.
-    days = [r[0] for r in lines.select(utc_day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
-        end = start + dt.timedelta(days=1)
-        batch = lines.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-        merge_batch(spark, batch, store_dir, d.isoformat())
+    batches = lines.withColumn("batch_id", F.date_format(utc_day, "yyyy-MM-dd"))
+    merge_pending(spark, level_totals_by_day_frame(batches, by=("batch_id",)), store_dir)
     return stored_totals(spark, store_dir)

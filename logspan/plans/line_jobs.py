@@ -187,11 +187,13 @@ def level_counts_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.level_counts_by_source(_lines(spark, tables_dir))
 
 
-def level_totals_by_day_frame(lines: DataFrame) -> DataFrame:
-    """day, level, n: hits per log day (from the shard name) and level; shards without a date are dropped."""
-    dated = lines.withColumn("day", shard_day("shard")).where(F.col("day").isNotNull())
-    parts = ln.line_parts(dated, keep=("day",), with_time=False)
-    return ln.explode_levels(parts).groupBy("day", "level").agg(F.count(F.lit(1)).alias("n"))
+def level_totals_by_day_frame(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """[by columns,] day, level, n: hits per log day (from the shard name) and level; shards without a date are dropped."""
+    dated = ln.derive(lines, by, shard_day("shard").alias("day"), F.col("line").alias("line")).where(
+        F.col("day").isNotNull()
+    )
+    parts = ln.line_parts(dated, keep=(*by, "day"), with_time=False)
+    return ln.explode_levels(parts).groupBy(*by, "day", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
 def approx_distinct_payloads_by_level(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -123,3 +123,21 @@ def test_merge_is_idempotent(spark, sf001, tmp_path):
     before = spark_rows(ij.stored_totals(spark, store))
     assert not ij.merge_batch(spark, lines, store, "all")
     assert spark_rows(ij.stored_totals(spark, store)) == before
+
+
+def test_merge_in_steps_equals_one_merge(spark, odd, tmp_path):
+    from logspan.plans import ingest_jobs as ij
+    from logspan.plans.line_jobs import level_totals_by_day_frame
+    from logspan.sources.tables import read_table
+
+    lines = read_table(spark, odd, "log_lines")
+    day = F.date_format(F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")), "yyyy-MM-dd")
+    deltas = level_totals_by_day_frame(lines.withColumn("batch_id", day), by=("batch_id",))
+    ids = sorted(r[0] for r in deltas.select("batch_id").distinct().collect())
+    store = str(tmp_path / "steps")
+    first = ij.merge_pending(spark, deltas.where(F.col("batch_id").isin(ids[: len(ids) // 2])), store)
+    rest = ij.merge_pending(spark, deltas, store)
+    assert sorted(first + rest) == ids and not set(first) & set(rest)
+    assert ij.merge_pending(spark, deltas, store) == []
+    want = duck_rows(duck(odd), sql.LEVEL_TOTALS_BY_DAY_SQL)
+    assert spark_rows(ij.stored_totals(spark, store)) == want
