@@ -167,7 +167,7 @@ def top_error_minutes(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def daily_error_counts_by_interval(spark: SparkSession, tables_dir: str, set_name: str = "hours") -> DataFrame:
     """Error hits per log day (from the shard name) and interval."""
     ivs = _set(spark, tables_dir, set_name)
-    lines = _lines(spark, tables_dir).withColumn("day", shard_day("shard")).where(F.col("day").isNotNull())
+    lines = ln.derive(_lines(spark, tables_dir), ("line",), shard_day("shard").alias("day")).where(F.col("day").isNotNull())
     hits = rp.interval_hits(lines, ivs, ERROR_REGEX, keep=("day",))
     return hits.groupBy("day", "interval_label").agg(F.count(F.lit(1)).alias("n"))
 
@@ -243,7 +243,7 @@ def longest_pattern_instance(spark: SparkSession, tables_dir: str, pattern: str
 
 def pattern_distribution_report(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per log day and level: hits, hits whose payload holds an instance, and instances."""
-    lines = _lines(spark, tables_dir).withColumn("day", shard_day("shard")).where(F.col("day").isNotNull())
+    lines = ln.derive(_lines(spark, tables_dir), ("line",), shard_day("shard").alias("day")).where(F.col("day").isNotNull())
     hits = rp.pattern_hits(lines, pattern, keep=("day",))
     k = F.size("instances")
     return hits.groupBy("day", "level").agg(
