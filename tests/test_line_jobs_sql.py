@@ -83,3 +83,22 @@ RECORD_CASES = [
 def test_record_jobs_match_duckdb(spark, request, which, name, job, statement):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), duck(tables_dir), statement)
+
+
+def _regex_delimiter_report(set_name):
+    body = f"""WITH {sql.hits_cte(sql.ERRORS, ' +')}, {sql.intervals_cte(set_name)}, {sql.placed_cte()}
+SELECT p.interval_label, count(*)::BIGINT AS n, list_sort(list(h.payload)) AS payloads
+FROM hits h JOIN placed p USING (rid) GROUP BY p.interval_label"""
+    return body
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_regex_delimiter_report(spark, request, which):
+    from logspan.operators import intervals as iv
+    from logspan.operators import reports as rp
+    from logspan.sources.tables import read_table
+
+    tables_dir = request.getfixturevalue(which)
+    ivs = iv.load_interval_set(read_table(spark, tables_dir, "interval_sets"), "hours")
+    df = rp.error_counts_by_interval(read_table(spark, tables_dir, "log_lines"), ivs, delimiter=" +")
+    assert_same(df, duck(tables_dir), _regex_delimiter_report("hours"))
