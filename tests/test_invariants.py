@@ -55,3 +55,21 @@ def test_stream_rows_equal_batch_rows(spark, sf001, tmp_path):
     batch = g.records_for_ids(spark.range(250), run)
     assert sorted(r["id"] for r in streamed.select("id").collect()) == list(range(250))
     assert spark_rows(streamed.select(*batch.columns)) == spark_rows(batch)
+
+
+def test_generator_stream_resumes_without_gaps(spark, sf001, tmp_path):
+    import time
+
+    from logspan.streaming.generator_stream import start_generator_stream
+
+    run = dataclasses.replace(gj.load_run(spark, sf001, 1), max_count=0, period_ms=100)
+    out, ckpt = str(tmp_path / "gen"), str(tmp_path / "gen" / "_checkpoint")
+    for _ in range(2):
+        query = start_generator_stream(spark, run, out, ckpt, batch_seconds=1)
+        deadline = time.time() + 60
+        while len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0]) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+        query.stop()
+    ids = sorted(r["id"] for r in spark.read.parquet(f"{out}/records").select("id").collect())
+    assert len(ids) >= 40
+    assert ids == list(range(len(ids)))
