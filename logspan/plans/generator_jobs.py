@@ -68,7 +68,7 @@ def generate_log_files(
     records = g.generate_logs(spark, run).select("id", "ts", "line", F.to_date("ts").alias("day"))
     assigned = assign_shards(records, "day", ["ts", "id"], max_bytes)
     # The numbered lines are kept once, so the files and the summary come from the same rows.
-    assigned.write.mode("overwrite").parquet(f"{out_dir}/_numbered")
+    assigned.write.mode("errorifexists").parquet(f"{out_dir}/_numbered")
     numbered = spark.read.parquet(f"{out_dir}/_numbered")
     write_shards(numbered, f"{out_dir}/shards", "day", ["ts", "id"])
     summary = shard_summary(numbered, "day", "ts")

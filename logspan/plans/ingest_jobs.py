@@ -134,7 +134,7 @@ def merge_pending(spark: SparkSession, deltas: DataFrame, store_dir: str) -> lis
         )
     else:
         merged = delta.select("day", "level", F.col("n").cast("long").alias("n"))
-    merged.write.mode("overwrite").parquet(f"{store_dir}/v={version}")
+    merged.write.mode("errorifexists").parquet(f"{store_dir}/v={version}")
     entries = spark.createDataFrame([(i, version) for i in ids], "batch_id string, version long")
     entries.write.mode("append").parquet(f"{store_dir}/_batches")
     return ids

@@ -314,11 +314,11 @@ def saved_report_ranking(spark: SparkSession, tables_dir: str, out_dir: str | No
     ranked = valid.select(
         "n", "report_id", F.row_number().over(w).cast("long").alias("rank"), "interval_label", "payload_text"
     )
-    ranked.write.mode("overwrite").parquet(f"{out_dir}/ranked")
+    ranked.write.mode("errorifexists").parquet(f"{out_dir}/ranked")
     rejected = read_table(spark, tables_dir, "report_lines").dropDuplicates(["report_id", "row_no"]).join(
         valid.select("report_id", "row_no"), ["report_id", "row_no"], "left_anti"
     )
-    rejected.select("report_id", "row_no", "line").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    rejected.select("report_id", "row_no", "line").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/ranked").select("report_id", "rank", "n", "interval_label", "payload_text")
 
 
@@ -343,9 +343,9 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     out_dir = out_dir or fresh_dir(spark, "quarantine")
     bad = q.quarantine_bad_lines(_lines(spark, tables_dir))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/lines")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/lines")
     kept = spark.read.parquet(f"{out_dir}/lines")
-    kept.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    kept.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{out_dir}/counts")
     return kept
 
 
@@ -354,7 +354,7 @@ def level_totals_by_day(spark: SparkSession, tables_dir: str, out_dir: str | Non
     from logspan.workspace import fresh_dir
 
     out_dir = out_dir or fresh_dir(spark, "level-totals-by-day")
-    level_totals_by_day_frame(_lines(spark, tables_dir)).write.mode("overwrite").partitionBy("day").parquet(out_dir)
+    level_totals_by_day_frame(_lines(spark, tables_dir)).write.mode("errorifexists").partitionBy("day").parquet(out_dir)
     return spark.read.schema("level string, n long, day date").parquet(out_dir).select("day", "level", "n")
 
 

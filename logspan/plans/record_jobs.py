@@ -35,7 +35,7 @@ def sink_log_shards(spark: SparkSession, tables_dir: str, max_bytes: int = 100_0
         render_line("ts", "thread", "level", "logger", "message", "short").alias("line"),
     )
     assigned = assign_shards(lines, "day", ["ts", "record_id"], max_bytes)
-    assigned.write.mode("overwrite").parquet(f"{out_dir}/_numbered")
+    assigned.write.mode("errorifexists").parquet(f"{out_dir}/_numbered")
     numbered = spark.read.parquet(f"{out_dir}/_numbered")
     write_shards(numbered, f"{out_dir}/shards", "day", ["ts", "record_id"])
     return shard_summary(numbered, "day", "ts")

@@ -84,7 +84,7 @@ def _finish(
     """
     if style not in REPORT_STYLES:
         raise ReportSettingsError(f"style must be one of {REPORT_STYLES}, not {style!r}")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/rows")
     kept = spark.read.parquet(f"{out_dir}/rows")
     if style == "quoted":
         write_report(kept, f"{out_dir}/report", order_by, separator)
@@ -218,5 +218,5 @@ def configured_report_run(spark: SparkSession, shards_dir: str, tables_dir: str,
             status.append((name, "failed", None, str(err)))
     schema = "report_name string, status string, report_rows bigint, reason string"
     frame = spark.createDataFrame(status, schema)
-    frame.write.mode("overwrite").parquet(f"{out_dir}/_status")
+    frame.write.mode("errorifexists").parquet(f"{out_dir}/_status")
     return spark.read.parquet(f"{out_dir}/_status").select("report_name", "status", "report_rows")

@@ -192,13 +192,16 @@ def assign_shards(lines: DataFrame, day_col: str, order_cols: list[str], max_byt
     return numbered.withColumnRenamed("day", day_col) if day_col != "day" else numbered
 
 
-def write_shards(assigned: DataFrame, folder: str, day_col: str, order_cols: list[str]) -> None:
-    """Write one text file per (day, shard_no): folder/day=YYYY-MM-DD/shard_no=N/part-*.txt, lines in order."""
+def write_shards(assigned: DataFrame, folder: str, day_col: str, order_cols: list[str], mode: str = "errorifexists") -> None:
+    """Write one text file per (day, shard_no): folder/day=YYYY-MM-DD/shard_no=N/part-*.txt, lines in order.
+
+    The folder must be new unless ``mode`` says otherwise; a job replaces only folders it owns.
+    """
     (
         assigned.repartition(day_col, "shard_no")
         .sortWithinPartitions(day_col, "shard_no", *order_cols)
         .select(day_col, "shard_no", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy(day_col, "shard_no")
         .option("lineSep", "\n")
         .text(folder)

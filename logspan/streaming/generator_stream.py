@@ -41,7 +41,10 @@ def start_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str
         batch.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
         kept = batch.sparkSession.read.parquet(f"{out_dir}/records/batch={batch_id}")
         dated = kept.select("id", "ts", "line", F.to_date("ts").alias("day"))
-        write_shards(assign_shards(dated, "day", ["ts", "id"]), f"{out_dir}/shards/batch={batch_id}", "day", ["ts", "id"])
+        # A retried batch replaces its own batch folder, so its lines are written once.
+        write_shards(
+            assign_shards(dated, "day", ["ts", "id"]), f"{out_dir}/shards/batch={batch_id}", "day", ["ts", "id"], "overwrite"
+        )
 
     return (
         records.writeStream.option("checkpointLocation", checkpoint_dir)
