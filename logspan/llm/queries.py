@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspan.llm.exact_dedup import exact_duplicates
+from logspan.llm.ngram_join import near_duplicate_groups
 from logspan.llm.quality_classifier import fit_quality, labelled_features, score_quality
 from logspan.llm.quality_rules import judge_quality, text_rules
 from logspan.llm.storage import materialise, read_table
@@ -61,3 +62,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: at least 85 % of four-word shingles shared, link by link."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=4, percent=85)
