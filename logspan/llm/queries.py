@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logspan.llm.bpe import encode_documents
 from logspan.llm.exact_dedup import exact_duplicates
 from logspan.llm.ngram_join import near_duplicate_groups
+from logspan.llm.packing import pack_documents
+from logspan.llm.personal_data import find_personal_data, train_tagger
 from logspan.llm.quality_classifier import fit_quality, labelled_features, score_quality
 from logspan.llm.quality_rules import judge_quality, text_rules
 from logspan.llm.storage import materialise, read_table
@@ -20,6 +23,7 @@ SITE_RULES = (
     UrlRule("org/fr/", ALLOW),
 )
 GOOD_SCORE = 0.7
+SEQUENCE_CHARS = 8192
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +71,23 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates: at least 85 % of four-word shingles shared, link by link."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its token ids and of the text decoded from them."""
+    return encode_documents(read_table(spark, tables_dir, "documents")).drop("ids")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's spans of personal data."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"), train_tagger())
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document goes when packed into sequences of 8,192 characters.
+
+    Texts that are equal but for case and white space are one duplicate cluster.
+    """
+    text = F.coalesce("text", F.lit(""))
+    cluster = F.xxhash64(F.regexp_replace(F.lower(text), r"\s+", " "))
+    return pack_documents(read_table(spark, tables_dir, "documents"), SEQUENCE_CHARS, F.length(text), F.col("source"), cluster)
