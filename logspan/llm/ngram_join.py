@@ -14,10 +14,14 @@ product is made in blocks, and only for entries that can reach the bound:
    that share only a passage hardly ever agree on a segment.
 3. **First product.** Every document is held against the smallest document of each
    of its keys.  Overlaps are counted, and entries below the bound that follows
-   from the two sizes are dropped.
-4. **Second product.** Documents that share a key but are still in different groups
-   are held against each other, so no link between groups is lost, while the many
-   pairs inside a group are never listed.
+   from the two sizes are dropped.  Those at the bound are links; those at half or
+   more similarity make *families*, inside which any other link must lie.
+4. **Second product.** A family that the links so far leave in several parts is
+   multiplied in full, in blocks.  A block gives back only enough links to connect
+   what it found connected, so the pairs inside a family are never listed.
+
+Only a family whose members are alike but mostly below the bound costs the square
+of its size, spread over tasks of a fixed size.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KEYS = 48
 LEAST_IN_SEGMENT = 3
 BLOCK_ROWS = 2000
+PART_ROWS = 700
+COLUMNS_AT_ONCE = 2048
 
 
 def ngram_sets(data: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -115,8 +121,27 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(profile, "id long, n long, one long, two long, keys array<long>")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs (u, v)`` whose sets are similar enough.
+def _with_sets(docs: DataFrame, routes: DataFrame, width: int) -> DataFrame:
+    """The n-gram sets that ``routes (id, target, block)`` asks for: id, target, block, ngrams.
+
+    Each document's set is made once, then sent to all its blocks.
+    """
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(2)):
+                rows = [s.tobytes() for s in ngram_sets(block.data, block.starts, width)]
+                own = [batch.column(i).slice(block.first, block.last - block.first) for i in range(2)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(rows, pa.binary())], names=["id", "to", "ngrams"])
+
+    to = "array<struct<target:long,block:long>>"
+    wanted = routes.groupBy("id").agg(F.collect_list(F.struct("target", "block")).alias("to"))
+    rows = docs.join(wanted, "id").select("id", "to", "text").mapInArrow(sets, f"id long, to {to}, ngrams binary")
+    return rows.select("id", F.explode("to").alias("to"), "ngrams").select("id", "to.target", "to.block", "ngrams")
+
+
+def _first_product(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs (u, v)`` that are at least half similar, and whether they link.
 
     Each ``v`` is one row of the incidence matrix; it meets its partners in blocks
     of about ``BLOCK_ROWS`` rows, so a document with very many partners is spread
@@ -125,33 +150,79 @@ def _links(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     blocks = pairs.groupBy("v").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     routes = (
         pairs.join(blocks, "v")
-        .select(F.col("u").alias("id"), "v", F.pmod(F.xxhash64("u"), "blocks").cast("long").alias("block"))
-        .union(blocks.select(F.col("v").alias("id"), "v", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+        .select(F.col("u").alias("id"), F.col("v").alias("target"), F.pmod(F.xxhash64("u"), "blocks").cast("long").alias("block"))
+        .union(blocks.select("v", "v", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     )
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(3)):
-                rows = [s.tobytes() for s in ngram_sets(block.data, block.starts, width)]
-                ids = [batch.column(i).slice(block.first, block.last - block.first) for i in range(3)]
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(rows, pa.binary())], names=["id", "v", "block", "ngrams"])
-
     def multiply(key: tuple, table: pa.Table) -> pa.Table:
+        target = key[0].as_py()
         ids = table["id"].to_numpy()
         rows = [np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()]
-        own = rows[int(np.flatnonzero(ids == key[0].as_py())[0])]
+        own = rows[int(np.flatnonzero(ids == target)[0])]
         sizes = np.array([len(x) for x in rows])
         flat = np.concatenate(rows)
-        held = np.searchsorted(own, flat)
-        held = np.append(own, np.uint64(0))[held] == flat
-        held &= np.searchsorted(own, flat) < len(own)
+        place = np.searchsorted(own, flat)
+        held = (place < len(own)) & (np.append(own, np.uint64(0))[place] == flat)
         overlap = np.diff(np.append(0, np.cumsum(held))[np.append(0, np.cumsum(sizes))])
-        linked = 100 * overlap >= percent * (sizes + len(own) - overlap)
-        linked &= (ids != key[0].as_py()) & (sizes > 0)
-        return pa.table({"u": ids[linked], "v": np.full(linked.sum(), key[0].as_py(), np.int64)})
+        union = sizes + len(own) - overlap
+        near = (2 * overlap >= union) & (ids != target)
+        linked = 100 * overlap >= percent * union
+        return pa.table({"u": ids[near], "v": np.full(near.sum(), target, np.int64), "linked": linked[near]})
+
+    return _with_sets(docs, routes, width).groupBy("target", "block").applyInArrow(multiply, "u long, v long, linked boolean")
 
-    rows = routes.join(docs.select("id", "text"), "id").select("id", "v", "block", "text").mapInArrow(sets, "id long, v long, block long, ngrams binary")
-    return rows.groupBy("v", "block").applyInArrow(multiply, "u long, v long")
+
+def connecting_links(rows: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers that connect all rows joined by links, directly or not.
+
+    The incidence matrix is multiplied with its transpose a few thousand n-grams at
+    a time; n-grams of a single row are left out, as they add to no overlap.
+    """
+    sizes = np.array([len(r) for r in rows])
+    ngrams, columns, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    used = shared[columns]
+    owners = np.repeat(np.arange(len(rows)), sizes)[used]
+    columns = (np.cumsum(shared) - 1)[columns[used]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    overlap = np.zeros((len(rows), len(rows)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(columns, (start, start + COLUMNS_AT_ONCE))
+        part = np.zeros((len(rows), COLUMNS_AT_ONCE), np.float32)
+        part[owners[a:b], columns[a:b] - start] = 1
+        overlap += part @ part.T
+    linked = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
+    np.fill_diagonal(linked, True)
+    lowest = np.arange(len(rows))
+    while True:
+        after = np.where(linked, lowest, len(rows)).min(1)
+        after = np.minimum(after, after[after])
+        if (after == lowest).all():
+            break
+        lowest = after
+    joined = np.flatnonzero(lowest < np.arange(len(rows)))
+    return joined, lowest[joined]
+
+
+def _second_product(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(u, v)`` that connect whatever links connect inside each of ``families (id, family)``.
+
+    A family is dealt to parts of about ``PART_ROWS`` documents, and every two
+    parts meet in one task.
+    """
+    parts = families.groupBy("family").agg(F.greatest(F.lit(2), F.ceil(F.count("*") / PART_ROWS)).cast("long").alias("parts"))
+    whole = families.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    met = whole.select("id", "family", "parts", "part", other).where("other <> part")
+    routes = met.select("id", F.col("family").alias("target"), (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("block"))
+
+    def multiply(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        u, v = connecting_links([np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()], percent)
+        return pa.table({"u": ids[u], "v": ids[v]})
+
+    return _with_sets(docs, routes, width).groupBy("target", "block").applyInArrow(multiply, "u long, v long")
 
 
 def near_duplicate_groups(
@@ -172,25 +243,17 @@ def near_duplicate_groups(
     copies = materialise(filled.groupBy("one", "two").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "ngram-copies")
     firsts = filled.join(copies.select(F.col("first").alias("id"), "one", "two"), ["id", "one", "two"], "left_semi")
 
-    keys = firsts.select("id", "n", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key", "low")
-    shared = materialise(keys.join(shared, "key"), "ngram-keys")
-    first_pairs = materialise(shared.where("id > low").select(F.col("id").alias("u"), F.col("low").alias("v")).distinct(), "ngram-pairs")
-    links = materialise(_links(docs, first_pairs, width, percent), "ngram-links")
-    groups = connected_components(links)
-
-    placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-    placed = placed.join(split, "key").select("key", "id", "n", "component")
-    other = placed.select("key", F.col("id").alias("v"), F.col("n").alias("m"), F.col("component").alias("other"))
-    near = (F.col("u") > F.col("v")) & (F.col("component") != F.col("other")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    rest = placed.withColumnRenamed("id", "u").join(other, "key").where(near).select("u", "v").distinct()
-    rest = materialise(rest.join(first_pairs, ["u", "v"], "left_anti"), "ngram-pairs")
-    more = materialise(_links(docs, rest, width, percent), "ngram-links")
-    if more.isEmpty():
-        final = groups
-    else:
-        final = connected_components(links.union(more))
+    keys = firsts.select("id", F.explode("keys").alias("key"))
+    lowest = keys.groupBy("key").agg(F.min("id").alias("v"), F.max("id").alias("high")).where("v < high").select("key", "v")
+    pairs = keys.join(lowest, "key").where("id > v").select(F.col("id").alias("u"), "v").distinct()
+    near = materialise(_first_product(docs, materialise(pairs, "ngram-pairs"), width, percent), "ngram-near")
+
+    links = near.where("linked").select("u", "v")
+    placed = connected_components(near.select("u", "v")).withColumnRenamed("component", "family")
+    placed = placed.join(connected_components(links), "node", "left").select(F.col("node").alias("id"), "family", F.coalesce("component", "node").alias("group"))
+    apart = placed.groupBy("family").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("n")).where("a < b and n > 2")
+    families = materialise(placed.join(apart.select("family"), "family").select("id", "family"), "ngram-families")
+    final = connected_components(links.union(_second_product(docs, families, width, percent)))
 
     final = copies.join(final, copies["first"] == final["node"], "left").select("one", "two", F.coalesce("component", "first").alias("component_id"))
     return profiles.select("id", "n", "one", "two").join(final, ["one", "two"], "left").select(
