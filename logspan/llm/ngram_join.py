@@ -35,6 +35,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logspan.llm.bitmaps import with_ids
 from logspan.llm.components import connected_components
 from logspan.llm.storage import materialise
 from logspan.llm.text_blocks import lower_ascii, mix, span_hashes, text_blocks, window_hashes, word_spans
@@ -136,7 +137,7 @@ def _with_sets(docs: DataFrame, routes: DataFrame, width: int) -> DataFrame:
 
     to = "array<struct<target:long,block:long>>"
     wanted = routes.groupBy("id").agg(F.collect_list(F.struct("target", "block")).alias("to"))
-    rows = docs.join(wanted, "id").select("id", "to", "text").mapInArrow(sets, f"id long, to {to}, ngrams binary")
+    rows = with_ids(docs, routes).join(wanted, "id").select("id", "to", "text").mapInArrow(sets, f"id long, to {to}, ngrams binary")
     return rows.select("id", F.explode("to").alias("to"), "ngrams").select("id", "to.target", "to.block", "ngrams")
 
 

@@ -12,6 +12,7 @@ from logspan.llm.packing import pack_documents
 from logspan.llm.personal_data import find_personal_data, train_tagger
 from logspan.llm.quality_classifier import fit_quality, labelled_features, score_quality
 from logspan.llm.quality_rules import judge_quality, text_rules
+from logspan.llm.repeated_passages import remove_repeated_passages
 from logspan.llm.storage import materialise, read_table
 from logspan.llm.text_stats import with_text_stats
 from logspan.llm.url_filters import ALLOW, BLOCK, UrlRule, filter_urls
@@ -91,3 +92,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     cluster = F.xxhash64(F.regexp_replace(F.lower(text), r"\s+", " "))
     return pack_documents(read_table(spark, tables_dir, "documents"), SEQUENCE_CHARS, F.length(text), F.col("source"), cluster)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
