@@ -12,7 +12,8 @@ identifier, the bytes it covers go.
    doubling, refining only groups that are still tied (Larsson and Sadakane).  The
    ranks of each round also tell how long neighbours' common prefix is, which
    replaces Kasai's byte-by-byte scan.  Each run of suffixes that agree on 50 bytes
-   is one repeated string; all but its smallest document lose it.
+   is one repeated string; all but its smallest document lose it.  Surroundings that
+   many documents have in full are sorted once.
 4. **Merging.** The strings that documents lose are laid over their texts, and
    binary search joins them to maximal runs.
 
@@ -40,7 +41,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR  # how far before a string's end its anchor may start
-DOCS_PER_SHARD = 1000
+DOCS_PER_SHARD = 250
 
 
 def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,8 +76,8 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first[change], last, place[change], hashes[place[change]]
 
 
-def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffix order by the first 64 bytes, and the ranks by the first 32 and 64 bytes.
+def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix order by the first 32 bytes, and every suffix's rank in it; ties share a rank.
 
     Starts from eight-byte keys and doubles; each round sorts only suffixes that
     still share their rank.
@@ -89,8 +90,7 @@ def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new = np.append(True, key[order[1:]] != key[order[:-1]])
     rank = np.empty(len(data), np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
-    half = rank
-    for depth in (8, 16, 32):
+    for depth in (8, 16):
         half = rank.copy()
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
         suffixes = order[tied]
@@ -101,25 +101,22 @@ def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         groups = half[suffixes]
         new[tied] = np.append(True, (groups[1:] != groups[:-1]) | (after[1:] != after[:-1]))
         rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
-    return order, half, rank
+    return order, rank
 
 
-def repeated_strings(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which judged strings a smaller owner also has: index of the surroundings, and start in ``data``.
-
-    Surroundings i judges the strings that start from ``firsts[i]`` to ``lasts[i]``.
-    """
-    order, half, _ = suffix_ranks(data)
-    counts = lasts - firsts + 1
+def first_owners(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The smallest owner of every judged string: the ``counts[i]`` strings from ``firsts[i]`` on, for each i."""
+    _, rank = suffix_ranks(data)
     of = np.repeat(np.arange(len(firsts)), counts)
     judged = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + firsts[of]
     # Two suffixes agree on 50 bytes if they agree on 32 bytes here and on 32 bytes 18 further on.
-    near, far = half[judged], half[judged + LENGTH - 32]
+    near, far = rank[judged], rank[judged + LENGTH - 32]
     by = np.lexsort((owners[of], far, near))
     same = np.append(False, (near[by[1:]] == near[by[:-1]]) & (far[by[1:]] == far[by[:-1]]))
     head = np.maximum.accumulate(np.where(same, 0, np.arange(len(by))))
-    later = by[owners[of[by]] > owners[of[by[head]]]]
-    return of[later], judged[later]
+    lowest = np.empty(len(of), np.int64)
+    lowest[by] = owners[of[by[head]]]
+    return lowest
 
 
 def _lost_spans(docs: DataFrame) -> DataFrame:
@@ -159,11 +156,18 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
 
     def judge(table: pa.Table) -> pa.Table:
         owners, at = table["id"].to_numpy(), table["start"].to_numpy()
-        pieces = table["bytes"].to_pylist()
-        sizes = np.array([len(p) for p in pieces])
-        firsts = np.cumsum(sizes) - sizes
-        which, start = repeated_strings(np.frombuffer(b"".join(pieces), np.uint8), firsts, firsts + sizes - LENGTH, owners)
-        start = start - firsts[which] + at[which]
+        pieces = table["bytes"].combine_chunks().dictionary_encode()  # equal surroundings are sorted once
+        kind = pieces.indices.to_numpy()
+        distinct = pieces.dictionary.to_pylist()
+        lowest = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, kind, owners)
+        sizes = np.array([len(p) for p in distinct])
+        counts = sizes - LENGTH + 1
+        found = first_owners(np.frombuffer(b"".join(distinct), np.uint8), np.cumsum(sizes) - sizes, counts, lowest)
+        which = np.repeat(np.arange(len(kind)), counts[kind])
+        step = np.arange(len(which)) - np.repeat(np.cumsum(counts[kind]) - counts[kind], counts[kind])
+        lost = found[(np.cumsum(counts) - counts)[kind[which]] + step] < owners[which]
+        which, start = which[lost], (at[which] + step)[lost]
         order = np.lexsort((start, owners[which]))
         owner, start = owners[which][order], start[order]
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1))) if len(owner) else start
