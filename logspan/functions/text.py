@@ -123,7 +123,8 @@ def literal_delimiter(delimiter: str) -> str | None:
 def fast_path(delimiter: str, level_regex: str | None = None) -> str | None:
     """The delimiter character when the line-level forms apply, else None."""
     ch = literal_delimiter(delimiter)
-    if ch is None or ch in "\n\r":
+    # A letter, digit or underscore could be part of a level word, so such delimiters need real tokens.
+    if ch is None or ch in "\n\r" or ch.isalnum() or ch == "_":
         return None
     if level_regex is not None and not _WORDS_ONLY.match(level_regex):
         return None

@@ -250,7 +250,7 @@ def records_for_ids(ids: DataFrame, run: RunSettings) -> DataFrame:
     first, second = message_halves(run, row_id)
     inst = instance_for(run, row_id)
     loggers = F.array(*[F.lit(x) for x in LOGGERS])
-    ts = F.timestamp_add("MILLISECOND", row_id * F.lit(run.period_ms), F.lit(run.start_ts).cast("timestamp_ntz"))
+    ts = F.timestamp_add("MILLISECOND", row_id * F.lit(run.period_ms), F.lit(run.start_ts.isoformat(sep=" ")).cast("timestamp_ntz"))
     rec = ids.select(
         "id",
         ts.alias("ts"),

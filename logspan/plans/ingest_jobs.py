@@ -8,6 +8,8 @@ published by a small batch log, so a reader never sees a half-written table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,8 +98,12 @@ def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame | None:
     log = _batch_log(spark, store_dir)
     if log is None:
         return None
-    last = log.agg(F.max("version")).collect()[0][0]
-    return spark.read.parquet(f"{store_dir}/v={last}")
+    return spark.read.parquet(f"{store_dir}/{_latest(log.collect())}")
+
+
+def _latest(entries: list) -> str:
+    """The folder of the newest published version, as the batch log names it."""
+    return max(entries, key=lambda r: r["version"])["folder"]
 
 
 def merge_batch(spark: SparkSession, batch_lines: DataFrame, store_dir: str, batch_id: str) -> bool:
@@ -120,7 +126,10 @@ def merge_pending(spark: SparkSession, deltas: DataFrame, store_dir: str) -> lis
         entries = log.collect()
         seen = [r["batch_id"] for r in entries]
         version = max(r["version"] for r in entries) + 1
-        current = spark.read.parquet(f"{store_dir}/v={version - 1}")
+        current = spark.read.parquet(f"{store_dir}/{_latest(entries)}")
+    kept = fresh_dir(spark, "batch-totals")
+    deltas.write.parquet(kept)
+    deltas = spark.read.parquet(kept)
     pending = deltas.where(~F.col("batch_id").isin(seen)) if seen else deltas
     ids = sorted(r[0] for r in pending.select("batch_id").distinct().collect())
     if not ids:
@@ -134,8 +143,10 @@ def merge_pending(spark: SparkSession, deltas: DataFrame, store_dir: str) -> lis
         )
     else:
         merged = delta.select("day", "level", F.col("n").cast("long").alias("n"))
-    merged.write.mode("errorifexists").parquet(f"{store_dir}/v={version}")
-    entries = spark.createDataFrame([(i, version) for i in ids], "batch_id string, version long")
+    # A version counts only once the log names its folder, so one left behind by a crash is ignored.
+    folder = f"v={version}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(f"{store_dir}/{folder}")
+    entries = spark.createDataFrame([(i, version, folder) for i in ids], "batch_id string, version long, folder string")
     entries.write.mode("append").parquet(f"{store_dir}/_batches")
     return ids
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,7 +193,8 @@ def longest_payload_report(
 def configured_report_run(spark: SparkSession, shards_dir: str, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every configured report into out_dir/<report_name>; one status row per report.
 
-    A report whose interval set is missing, absent or has an unreadable bound is
+    A report whose interval set is missing, absent or has an unreadable bound, or
+    that Spark cannot run (a level regex that does not compile), is
     'failed' with its reason, writes nothing, and does not stop the others.
     """
     out_dir = out_dir or fresh_dir(spark, "configured-reports")
@@ -214,7 +216,7 @@ def configured_report_run(spark: SparkSession, shards_dir: str, tables_dir: str,
             else:
                 result = longest_payload_report(spark, shards_dir, tables_dir, name, target)
             status.append((name, "ok", int(result.count()), None))
-        except (iv.IntervalSetError, ReportSettingsError) as err:
+        except (iv.IntervalSetError, ReportSettingsError, PySparkException) as err:
             status.append((name, "failed", None, str(err)))
     schema = "report_name string, status string, report_rows bigint, reason string"
     frame = spark.createDataFrame(status, schema)

@@ -24,6 +24,7 @@ from logspan.sources.shards import assign_shards, write_shards
 
 def start_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str, checkpoint_dir: str, batch_seconds: int = 5):
     """Start the stream; returns the StreamingQuery.  Records go to out_dir/records, shards to out_dir/shards."""
+    batch_seconds = max(batch_seconds, math.ceil(run.period_ms / 1000))  # a slow run releases one record per period
     per_batch = max(1, math.floor(batch_seconds * 1000 / run.period_ms))
     ids = (
         spark.readStream.format("rate-micro-batch")

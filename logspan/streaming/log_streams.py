@@ -24,7 +24,7 @@ from logspan.plans.ingest_jobs import ingest_batch
 def _publish(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The complete result is small (one row per group); replacing it is idempotent on retry.
-        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        batch.repartition(1).write.mode("overwrite").parquet(folder)
 
     return write
 
@@ -87,7 +87,7 @@ def stream_error_ranking(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranked = rp.rank_by_count(batch).select("rank", "n", "interval_label")
-        ranked.coalesce(1).write.mode("overwrite").parquet(result_dir)
+        ranked.repartition(1).write.mode("overwrite").parquet(result_dir)
 
     return _start(counts, "complete", publish, checkpoint_dir, "error_ranking", available_now)
 
