@@ -73,6 +73,17 @@ def line_parts(
     return toks.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
+def field_parts(lines: DataFrame, level_regex: str = DEFAULT_LEVEL_REGEX) -> DataFrame:
+    """As ``line_parts``, from the line's own fields: the level it was written with and its whole message.
+
+    ``levels`` holds the leftmost match of ``level_regex`` in the level field, or
+    nothing; lines that do not match the layout have none.
+    """
+    parsed = parse_lines(lines, keep=())
+    levels = F.array_compact(F.array(F.regexp_substr("level", F.lit(level_regex))))
+    return parsed.select("tod_ns", F.inline(F.array(F.struct(F.col("message").alias("payload"), levels.alias("levels")))))
+
+
 def explode_levels(parts: DataFrame) -> DataFrame:
     """One row per hit: the line's columns with ``level`` in place of ``levels``."""
     cols = [c for c in parts.columns if c != "levels"]

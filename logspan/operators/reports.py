@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logspan.functions.patterns import DEFAULT_PATTERN, pattern_instances
 from logspan.functions.text import DEFAULT_DELIMITER, DEFAULT_LEVEL_REGEX, ERROR_REGEX
 from logspan.operators.intervals import IntervalSet, assign
-from logspan.operators.lines import derive, explode_levels, line_parts
+from logspan.operators.lines import derive, explode_levels, field_parts, line_parts
 
 
 def interval_hits(
@@ -24,9 +24,14 @@ def interval_hits(
     delimiter: str = DEFAULT_DELIMITER,
     closed: str = "neither",
     keep: tuple[str, ...] = (),
+    from_fields: bool = False,
 ) -> DataFrame:
-    """One row per hit of a line inside the set: keep columns, ordinal, interval_label, payload, level."""
-    parts = line_parts(lines, level_regex, delimiter, keep=keep)
+    """One row per hit of a line inside the set: keep columns, ordinal, interval_label, payload, level.
+
+    With ``from_fields``, a line's one hit is the level it was written with, and its
+    payload is the whole message; ``delimiter`` and ``keep`` are then not used.
+    """
+    parts = field_parts(lines, level_regex) if from_fields else line_parts(lines, level_regex, delimiter, keep=keep)
     placed = assign(parts.where(F.size("levels") > 0), ivs, "tod_ns", closed)
     return explode_levels(placed).drop("tod_ns")
 
@@ -38,9 +43,10 @@ def level_counts_by_interval(
     delimiter: str = DEFAULT_DELIMITER,
     closed: str = "neither",
     payloads: bool = True,
+    from_fields: bool = False,
 ) -> DataFrame:
     """interval_label, level, n [, payloads]: hits per interval and level, payloads sorted in binary order."""
-    hits = interval_hits(lines, ivs, level_regex, delimiter, closed)
+    hits = interval_hits(lines, ivs, level_regex, delimiter, closed, from_fields=from_fields)
     aggs = [F.count(F.lit(1)).alias("n")]
     if payloads:
         aggs.append(F.array_sort(F.collect_list("payload")).alias("payloads"))
@@ -53,9 +59,10 @@ def error_counts_by_interval(
     error_regex: str = ERROR_REGEX,
     delimiter: str = DEFAULT_DELIMITER,
     payloads: bool = True,
+    from_fields: bool = False,
 ) -> DataFrame:
     """interval_label, n [, payloads]: hits of the error regex per interval."""
-    hits = interval_hits(lines, ivs, error_regex, delimiter)
+    hits = interval_hits(lines, ivs, error_regex, delimiter, from_fields=from_fields)
     aggs = [F.count(F.lit(1)).alias("n")]
     if payloads:
         aggs.append(F.array_sort(F.collect_list("payload")).alias("payloads"))
@@ -98,9 +105,11 @@ def level_counts(lines: DataFrame, level_regex: str = DEFAULT_LEVEL_REGEX, delim
     return explode_levels(parts).groupBy("level").agg(F.count(F.lit(1)).alias("n"))
 
 
-def max_payload_length(lines: DataFrame, level_regex: str = DEFAULT_LEVEL_REGEX, delimiter: str = DEFAULT_DELIMITER) -> DataFrame:
-    """level, max_len: longest payload among each level's hits, in code points."""
-    parts = line_parts(lines, level_regex, delimiter, with_time=False)
+def max_payload_length(
+    lines: DataFrame, level_regex: str = DEFAULT_LEVEL_REGEX, delimiter: str = DEFAULT_DELIMITER, from_fields: bool = False
+) -> DataFrame:
+    """level, max_len: longest payload among each level's hits, in code points; ``from_fields`` as in ``interval_hits``."""
+    parts = field_parts(lines, level_regex) if from_fields else line_parts(lines, level_regex, delimiter, with_time=False)
     hits = explode_levels(parts.withColumn("payload", F.length("payload")))
     return hits.where(F.col("payload").isNotNull()).groupBy("level").agg(F.max("payload").cast("long").alias("max_len"))
 

@@ -116,9 +116,12 @@ def interval_level_report(
     out_dir: str | None = None,
     strict: bool = False,
     style: str = "quoted",
+    from_fields: bool = False,
 ) -> DataFrame:
     """interval_label, level, n, payloads for a by_interval report; written to ``out_dir``/report.
 
+    With ``from_fields``, a line counts once, under the level it was written with,
+    and its whole message is listed.
     With ``strict``, every line's time must parse or the job fails before writing.
     ``style`` chooses quoted CSV or the original ragged rows.
     """
@@ -131,7 +134,7 @@ def interval_level_report(
         lines = scanned.select("line")
     else:
         lines = read_lines(spark, shards_dir)
-    rows = rp.level_counts_by_interval(lines, ivs, s.level_regex, s.line_delimiter)
+    rows = rp.level_counts_by_interval(lines, ivs, s.level_regex, s.line_delimiter, from_fields=from_fields)
     return _finish(spark, rows, out_dir, ["interval_label", "level"], s.csv_delimiter, style)
 
 
@@ -152,6 +155,7 @@ def error_interval_ranking_report(
     tables_dir: str,
     report_name: str = "error_spans",
     out_dir: str | None = None,
+    from_fields: bool = False,
 ) -> DataFrame:
     """rank, n, interval_label, payloads: stage one writes per-interval counts, stage two ranks them.
 
@@ -160,7 +164,8 @@ def error_interval_ranking_report(
     s = load_settings(spark, tables_dir, report_name)
     ivs = _interval_set(spark, tables_dir, s)
     out_dir = out_dir or fresh_dir(spark, f"report-{report_name}")
-    stage_one = rp.error_counts_by_interval(read_lines(spark, shards_dir), ivs, s.level_regex, s.line_delimiter)
+    lines = read_lines(spark, shards_dir)
+    stage_one = rp.error_counts_by_interval(lines, ivs, s.level_regex, s.line_delimiter, from_fields=from_fields)
     counts = _finish(spark, stage_one, f"{out_dir}/stage1", ["interval_label"], s.csv_delimiter)
     ranked = rp.rank_by_count(counts)
     return _finish(spark, ranked, f"{out_dir}/ranked", ["rank"], s.csv_delimiter)
@@ -177,7 +182,12 @@ def level_totals_report(
 
 
 def longest_payload_report(
-    spark: SparkSession, shards_dir: str, tables_dir: str, report_name: str = "longest_payload", out_dir: str | None = None
+    spark: SparkSession,
+    shards_dir: str,
+    tables_dir: str,
+    report_name: str = "longest_payload",
+    out_dir: str | None = None,
+    from_fields: bool = False,
 ) -> DataFrame:
     """level, max_len over every line (or level, instance_len, payload_len when a pattern is set)."""
     s = load_settings(spark, tables_dir, report_name)
@@ -186,7 +196,7 @@ def longest_payload_report(
     if s.pattern:
         rows = rp.longest_pattern_instance(lines, s.pattern, s.level_regex, s.line_delimiter)
     else:
-        rows = rp.max_payload_length(lines, s.level_regex, s.line_delimiter)
+        rows = rp.max_payload_length(lines, s.level_regex, s.line_delimiter, from_fields=from_fields)
     return _finish(spark, rows, out_dir, ["level"], s.csv_delimiter)
 
 

@@ -6,6 +6,8 @@ import os
 
 from logspan.functions.text import fast_path
 from logspan.operators import generator as g
+from logspan.operators import reports as rp
+from logspan.operators.lines import field_parts
 from logspan.plans import generator_jobs as gj
 from logspan.plans import ingest_jobs as ij
 from logspan.sources.text_shards import scan_log_lines
@@ -50,3 +52,13 @@ def test_merge_goes_on_after_an_unlogged_version(spark, tmp_path):
     assert ij.merge_pending(spark, totals("b", 3), store) == ["b"]
     assert ij.merge_pending(spark, totals("b", 3), store) == []
     assert [r["n"] for r in ij.stored_totals(spark, store).collect()] == [5]
+
+
+def test_reports_from_fields(spark):
+    # Made-up lines: a level word inside a message, a message of several words, a level outside the regex.
+    lines = spark.createDataFrame(
+        [("10:00:00.500 [t] INFO  - disk ERROR seen",), ("10:00:00.700 [t] TRACE - x",), ("no layout ERROR",)], "line string"
+    )
+    assert [tuple(r) for r in rp.max_payload_length(lines, from_fields=True).collect()] == [("INFO", 15)]
+    parts = field_parts(lines).collect()
+    assert [(r["payload"], r["levels"]) for r in parts] == [("disk ERROR seen", ["INFO"]), ("x", []), (None, [])]
