@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from logspan.llm.bitmaps import bitmap, may_hold, with_ids
 from logspan.llm.storage import materialise
-from logspan.llm.text_blocks import mix, text_blocks, window_hashes
+from logspan.llm.text_blocks import mix, text_blocks
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,6 +42,13 @@ LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR  # how far before a string's end its anchor may start
 DOCS_PER_SHARD = 250
+BLOCK_BYTES = 1 << 16  # what is made of a block stays in a core's cache
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every place on as one number each, in the order of the bytes."""
+    data = np.ascontiguousarray(data)
+    return np.ndarray(max(0, len(data) - 7), ">u8", data, strides=(1,)).astype(np.uint64)
 
 
 def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,10 +56,11 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Strings that would cross the end of a document are left out.
     """
-    hashes = window_hashes(data.astype(np.uint64) + np.uint64(1), ANCHOR)
     n = len(data) - LENGTH + 1
     if n < 1:
-        return (np.zeros(0, np.int64),) * 3 + (hashes[:0],)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+    eight = eight_bytes(data)
+    hashes = mix(mix(eight[:-8]) + eight[8:])
     # The hash's low bits give way to the offset, so the smallest value names its place and ties go to the left.
     width = REACH + 1
     offset = np.arange(len(hashes), dtype=np.uint64)
@@ -82,11 +90,8 @@ def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Starts from eight-byte keys and doubles; each round sorts only suffixes that
     still share their rank.
     """
-    padded = np.append(data, np.zeros(8, np.uint8))
-    key = np.zeros(len(data), np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | padded[i : i + len(data)]
-    order = np.argsort(key, kind="stable")
+    key = eight_bytes(np.append(data, np.zeros(7, np.uint8)))
+    order = np.argsort(key)
     new = np.append(True, key[order[1:]] != key[order[:-1]])
     rank = np.empty(len(data), np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
@@ -94,12 +99,11 @@ def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = rank.copy()
         tied = np.flatnonzero(~(new & np.append(new[1:], True)))
         suffixes = order[tied]
-        after = np.where(suffixes + depth < len(data), half[np.minimum(suffixes + depth, len(data) - 1)], -1)
-        again = np.lexsort((after, half[suffixes]))
-        suffixes, after = suffixes[again], after[again]
-        order[tied] = suffixes
-        groups = half[suffixes]
-        new[tied] = np.append(True, (groups[1:] != groups[:-1]) | (after[1:] != after[:-1]))
+        after = np.where(suffixes + depth < len(data), half[np.minimum(suffixes + depth, len(data) - 1)] + 1, 0)
+        pair = half[suffixes] << 32 | after  # a shard holds less than 2 GB, so ranks have 31 bits
+        again = np.argsort(pair)
+        order[tied], pair = suffixes[again], pair[again]
+        new[tied] = np.append(True, pair[1:] != pair[:-1])
         rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
     return order, rank
 
@@ -110,12 +114,12 @@ def first_owners(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, owner
     of = np.repeat(np.arange(len(firsts)), counts)
     judged = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + firsts[of]
     # Two suffixes agree on 50 bytes if they agree on 32 bytes here and on 32 bytes 18 further on.
-    near, far = rank[judged], rank[judged + LENGTH - 32]
-    by = np.lexsort((owners[of], far, near))
-    same = np.append(False, (near[by[1:]] == near[by[:-1]]) & (far[by[1:]] == far[by[:-1]]))
-    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(by))))
+    pair = rank[judged] << 32 | rank[judged + LENGTH - 32]
+    by = np.argsort(pair)
+    pair = pair[by]
+    first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
     lowest = np.empty(len(of), np.int64)
-    lowest[by] = owners[of[by[head]]]
+    lowest[by] = np.repeat(np.minimum.reduceat(owners[of[by]], first), np.diff(np.append(first, len(by))))
     return lowest
 
 
@@ -125,7 +129,7 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 first, _, _, hashes = anchors(block.data, block.starts)
                 owner = ids[block.first + np.searchsorted(block.starts, first, "right") - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(mix(hashes).view(np.int64) & ((1 << 30) - 1)), pa.array(owner)], names=["anchor", "id"])
@@ -137,7 +141,7 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 first, last, _, hashes = anchors(block.data, block.starts)
                 hashes = mix(hashes)
                 shared = may_hold(bits, hashes & np.uint64((1 << 30) - 1))
