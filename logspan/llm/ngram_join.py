@@ -12,13 +12,16 @@ product is made in blocks, and only for entries that can reach the bound:
    agree on whole segments.  The hashes of 48 segments are a document's keys; a
    pair just at the bound shares none with a chance of about 1 in 10^8.  Documents
    that share only a passage hardly ever agree on a segment.
-3. **First product.** Every document is held against the smallest document of each
+   Documents joined by common keys, directly or not, are a *family*, inside which
+   all links lie.
+3. **Large families.** Every document is held against the smallest document of each
    of its keys.  Overlaps are counted, and entries below the bound that follows
    from the two sizes are dropped.  Those at the bound are links; those at half or
-   more similarity make *families*, inside which any other link must lie.
-4. **Second product.** A family that the links so far leave in several parts is
-   multiplied in full, in blocks.  A block gives back only enough links to connect
-   what it found connected, so the pairs inside a family are never listed.
+   more similarity make new, closer families.
+4. **Full products.** Small families, and closer ones that the links so far leave in
+   several parts, are multiplied in full, in blocks.  A block gives back only enough
+   links to connect what it found connected, so the pairs inside a family are never
+   listed.  A document of a small family is moved once.
 
 Only a family whose members are alike but mostly below the bound costs the square
 of its size, spread over tasks of a fixed size.
@@ -35,7 +38,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logspan.llm.bitmaps import with_ids
+from logspan.llm.bitmaps import bitmap, may_hold, with_ids
 from logspan.llm.components import connected_components
 from logspan.llm.storage import materialise
 from logspan.llm.text_blocks import lower_ascii, mix, span_hashes, text_blocks, window_hashes, word_spans
@@ -122,6 +125,28 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(profile, "id long, n long, one long, two long, keys array<long>")
 
 
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs ``(u, v)`` of every document and the smallest one that has a key in common with it, for each key.
+
+    Most keys belong to one document only; a bitmap of the others keeps them out
+    of the join.
+    """
+    keys = profiles.select("id", F.explode("keys").alias("key"))
+    lowest = keys.groupBy("key").agg(F.min("id").alias("v"), F.max("id").alias("high")).where("v < high").select("key", "v")
+    lowest = materialise(lowest, "ngram-keys")
+    bits = bitmap(lowest, "key")
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(1).flatten().to_numpy()
+            owners = np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+            held = may_hold(bits, found.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(owners[held]), pa.array(found[held])], names=["u", "key"])
+
+    found = profiles.select("id", "keys").mapInArrow(shared, "u long, key long")
+    return found.join(lowest, "key").where("u > v").select("u", "v").distinct()
+
+
 def _with_sets(docs: DataFrame, routes: DataFrame, width: int) -> DataFrame:
     """The n-gram sets that ``routes (id, target, block)`` asks for: id, target, block, ngrams.
 
@@ -244,16 +269,19 @@ def near_duplicate_groups(
     copies = materialise(filled.groupBy("one", "two").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "ngram-copies")
     firsts = filled.join(copies.select(F.col("first").alias("id"), "one", "two"), ["id", "one", "two"], "left_semi")
 
-    keys = firsts.select("id", F.explode("keys").alias("key"))
-    lowest = keys.groupBy("key").agg(F.min("id").alias("v"), F.max("id").alias("high")).where("v < high").select("key", "v")
-    pairs = keys.join(lowest, "key").where("id > v").select(F.col("id").alias("u"), "v").distinct()
-    near = materialise(_first_product(docs, materialise(pairs, "ngram-pairs"), width, percent), "ngram-near")
+    pairs = materialise(_candidates(firsts), "ngram-pairs")
+    alike = connected_components(pairs).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    alike = materialise(alike.join(alike.groupBy("family").agg(F.count("*").alias("n")), "family"), "ngram-alike")
+    small, large = alike.where(F.col("n") <= PART_ROWS), alike.where(F.col("n") > PART_ROWS)
 
+    crowded = materialise(pairs.join(large.select(F.col("id").alias("v")), "v").select("u", "v"), "ngram-crowded")
+    near = materialise(_first_product(docs, crowded, width, percent), "ngram-near")
     links = near.where("linked").select("u", "v")
     placed = connected_components(near.select("u", "v")).withColumnRenamed("component", "family")
     placed = placed.join(connected_components(links), "node", "left").select(F.col("node").alias("id"), "family", F.coalesce("component", "node").alias("group"))
     apart = placed.groupBy("family").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("n")).where("a < b and n > 2")
-    families = materialise(placed.join(apart.select("family"), "family").select("id", "family"), "ngram-families")
+    closer = placed.join(apart.select("family"), "family").select("id", "family")
+    families = materialise(small.select("id", "family").union(closer), "ngram-families")
     final = connected_components(links.union(_second_product(docs, families, width, percent)))
 
     final = copies.join(final, copies["first"] == final["node"], "left").select("one", "two", F.coalesce("component", "first").alias("component_id"))

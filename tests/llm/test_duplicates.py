@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from logspan.llm import exact_dedup
+from logspan.llm import exact_dedup, ngram_join
 from logspan.llm.exact_dedup import exact_duplicates
 from logspan.llm.ngram_join import near_duplicate_groups
 from logspan.llm.repeated_passages import remove_repeated_passages
@@ -50,8 +50,9 @@ def test_exact_duplicates(docs, texts, per_run, monkeypatch):
         }
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (1, 80)])
-def test_near_duplicates(docs, texts, width, percent):
+@pytest.mark.parametrize(("width", "percent", "part_rows"), [(4, 85, 700), (1, 80, 2)])
+def test_near_duplicates(docs, texts, width, percent, part_rows, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_ROWS", part_rows)  # with 2, most families count as large
     sets = {}
     for i, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
