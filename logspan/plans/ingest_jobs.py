@@ -70,9 +70,9 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
     if _exists(spark, quarantine_path):
         seen = spark.read.parquet(quarantine_path).select("shard", "line_no")
         batch = batch.join(seen, ["shard", "line_no"], "left_anti")
-    batch.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("append").partitionBy("day").parquet(
-        clean_path
-    )
+    # A day's lines are brought together, and large days split by size, so a day gets few files.
+    clean = batch.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).hint("rebalance", F.col("day"))
+    clean.write.mode("append").partitionBy("day").parquet(clean_path)
     batch.where(F.col("reason").isNotNull()).select("shard", "line_no", "received_at", "line", "reason").write.mode(
         "append"
     ).parquet(quarantine_path)
