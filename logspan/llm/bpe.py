@@ -75,7 +75,17 @@ class BpeCodec:
             if lowest == never:
                 break
             at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            merged = parts[at] + parts[at + 1]
+            if ranks.count(lowest) == 1:
+                parts[at : at + 2] = [merged]
+                continue
+            # All places of the pair at once, from the left: very long words would else take a pass per place.
+            ranks.append(never)
+            joined = parts[:at]
+            while at < len(parts):
+                joined.append(merged if ranks[at] == lowest else parts[at])
+                at += 2 if ranks[at] == lowest else 1
+            parts = joined
         return [self._ids[part] for part in parts if part in self._ids]
 
     def fragments(self, word: str) -> list[str]:

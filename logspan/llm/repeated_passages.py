@@ -124,7 +124,10 @@ def first_owners(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, owner
 
 
 def _lost_spans(docs: DataFrame) -> DataFrame:
-    """For ``docs (id, text)`` with distinct texts: ranges of starts of strings that a smaller document has."""
+    """For ``docs (id, text, version)``: ranges of starts of strings that a smaller document has.
+
+    A start has the text's version in its upper 32 bits, which keeps texts of one identifier apart.
+    """
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,13 +137,13 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
                 owner = ids[block.first + np.searchsorted(block.starts, first, "right") - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(mix(hashes).view(np.int64) & ((1 << 30) - 1)), pa.array(owner)], names=["anchor", "id"])
 
-    seen = docs.mapInArrow(marks, "anchor long, id long").groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    seen = docs.select("id", "text").mapInArrow(marks, "anchor long, id long").groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     bits = bitmap(seen.where("low < high"), "anchor")
     shards = max(1, docs.count() // DOCS_PER_SHARD)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 first, last, _, hashes = anchors(block.data, block.starts)
                 hashes = mix(hashes)
@@ -152,7 +155,7 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
                     [
                         pa.array(((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)),
                         pa.array(ids[block.first + document]),
-                        pa.array(first - block.starts[document]),
+                        pa.array(versions[block.first + document] << 32 | first - block.starts[document]),
                         pa.array([raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary()),
                     ],
                     names=["shard", "id", "start", "bytes"],
@@ -177,7 +180,7 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1))) if len(owner) else start
         return pa.table({"id": owner[new], "first": start[new], "last": start[np.append(new[1:], len(owner)) - 1] if len(owner) else start})
 
-    rows = docs.mapInArrow(surroundings, "shard long, id long, start long, bytes binary")
+    rows = docs.select("id", "text", "version").mapInArrow(surroundings, "shard long, id long, start long, bytes binary")
     return rows.groupBy("shard").applyInArrow(judge, "id long, first long, last long")
 
 
@@ -197,17 +200,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Texts are UTF-8 bytes, NULL is empty, and no string crosses from one document
     to the next.  Rows with a NULL identifier are returned whole and take no part.
-    Rows that repeat an identifier are one document for the question of who was
-    first.  Other columns are ignored.
+    Rows that repeat an identifier are each judged by the smaller identifiers, never
+    by each other.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    digests = materialise(docs.select("id", F.octet_length("text").alias("n"), F.sha2("text", 256).alias("digest")), "text-digests")
+    docs = docs.withColumn("version", F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)))
+    digests = materialise(docs.select("id", "version", F.octet_length("text").alias("n"), F.sha2("text", 256).alias("digest")), "text-digests")
     lowest = digests.where("id is not null").groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    copies = materialise(digests.join(lowest.where("low < high"), "digest").where(f"id > low and n >= {LENGTH}").select("id"), "text-copies")
-    first_seen = docs.where("id is not null").join(copies, "id", "left_anti")
+    copies = materialise(digests.join(lowest.where("low < high"), "digest").where(f"id > low and n >= {LENGTH}").select("id", "version").distinct(), "text-copies")
+    first_seen = docs.where("id is not null").join(copies, ["id", "version"], "left_anti")
     spans = materialise(_lost_spans(first_seen), "repeated-spans")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(-1).cast("long").alias("last")))
-    lost = spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")).union(copies.distinct().select("id", whole))
+    offsets = F.struct(*[F.col(c).bitwiseAND(F.lit((1 << 32) - 1)).alias(c) for c in ("first", "last")])
+    lost = spans.groupBy("id", F.shiftright("first", 32).alias("version")).agg(F.collect_list(offsets).alias("spans"))
+    lost = lost.union(copies.select("id", "version", whole))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +228,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     empty = F.lit(None).cast("array<struct<first:long,last:long>>").alias("spans")
-    touched = with_ids(docs, lost).join(lost, "id", "left").select("id", "text", "spans")
+    touched = with_ids(docs, lost).join(lost, ["id", "version"], "left").select("id", "text", "spans")
     rows = touched.union(with_ids(docs, lost, keep=False).select("id", "text", empty))
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_col)

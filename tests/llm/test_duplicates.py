@@ -66,9 +66,11 @@ def test_near_duplicates(docs, texts, width, percent, part_rows, monkeypatch):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_repeated_passages(docs, texts):
-    seen, want = {}, {}
-    for i, text in texts.items():
+def test_repeated_passages(spark, texts):
+    passages = [t for t in texts.values() if t and len(t) > 200]
+    rows = [*texts.items(), *((1000, t) for t in (passages[0], "own " * 30, passages[1] + " own", passages[1] + " own"))]  # one id, four rows
+    seen, want = {}, []
+    for i, text in rows:
         raw = (text or "").encode()
         strings = [raw[k : k + 50] for k in range(len(raw) - 49)]
         gone = bytearray(len(raw))
@@ -76,8 +78,9 @@ def test_repeated_passages(docs, texts):
             if seen.setdefault(string, i) < i:
                 gone[k : k + 50] = b"\1" * 50
         kept = bytes(b for b, g in zip(raw, gone, strict=True) if not g)
-        want[i] = (len(raw), sum(gone), len(re.findall(rb"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest(), kept)
-    assert {r["doc_id"]: tuple(r)[1:] for r in remove_repeated_passages(docs).collect()} == want
+        want.append((i, len(raw), sum(gone), len(re.findall(rb"\x01+", bytes(gone))), hashlib.sha256(kept).hexdigest(), bytearray(kept)))
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    assert sorted(map(tuple, remove_repeated_passages(docs).collect())) == sorted(want)
 
 
 def test_empty_tables(spark):

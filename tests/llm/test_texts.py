@@ -23,6 +23,7 @@ def test_encoding_equals_the_library():
     draw = random.Random(1)
     letters = "abcdeéüßΣσİñ日本 \n\t\x1c\x85'12½.,!-<|>🙂"
     texts = ["", "<|endoftext|>it's<|startoftext|>", "ΟΔΟΣ İstanbul", *("".join(draw.choices(letters, k=20)) for _ in range(2000))]
+    texts += ["a" * 20_001, "lorem" * 4000, "日本語" * 2000, "".join(draw.choices("etaoinshr", k=20_000))]  # words without end
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(codec.encode(text), "<u4").tolist() == ids
