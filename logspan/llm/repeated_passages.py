@@ -144,27 +144,34 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            owners, starts, anchor_hashes, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 first, last, _, hashes = anchors(block.data, block.starts)
                 hashes = mix(hashes)
                 shared = may_hold(bits, hashes & np.uint64((1 << 30) - 1))
-                first, last, hashes = first[shared], last[shared], hashes[shared]
+                first, last = first[shared], last[shared]
                 document = np.searchsorted(block.starts, first, "right") - 1
                 raw = block.data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(((hashes >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)),
-                        pa.array(ids[block.first + document]),
-                        pa.array(versions[block.first + document] << 32 | first - block.starts[document]),
-                        pa.array([raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary()),
-                    ],
-                    names=["shard", "id", "start", "bytes"],
-                )
+                owners.append(ids[block.first + document])
+                starts.append(versions[block.first + document] << 32 | first - block.starts[document])
+                anchor_hashes.append(hashes[shared])
+                pieces += [raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            # Surroundings that several documents of the batch have are sent once, with all their places.
+            kinds = pa.array(pieces, pa.binary()).dictionary_encode()
+            kind = kinds.indices.to_numpy()
+            order = np.argsort(kind, kind="stable")
+            new = np.flatnonzero(np.diff(kind[order], prepend=-1))
+            bounds = pa.array(np.append(new, len(kind)).astype(np.int32))
+            shard = (np.concatenate(anchor_hashes)[order[new]] >> np.uint64(32)) % np.uint64(shards)
+            places = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x)[order])) for x in (owners, starts)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int64)), *places, kinds.dictionary], names=["shard", "ids", "starts", "bytes"])
 
     def judge(table: pa.Table) -> pa.Table:
-        owners, at = table["id"].to_numpy(), table["start"].to_numpy()
+        table = table.combine_chunks()
+        ids, starts = table["ids"].combine_chunks(), table["starts"].combine_chunks()
+        owners, at = ids.flatten().to_numpy(), starts.flatten().to_numpy()
         pieces = table["bytes"].combine_chunks().dictionary_encode()  # equal surroundings are sorted once
-        kind = pieces.indices.to_numpy()
+        kind = np.repeat(pieces.indices.to_numpy(), ids.value_lengths().to_numpy())
         distinct = pieces.dictionary.to_pylist()
         lowest = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(lowest, kind, owners)
@@ -180,7 +187,7 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1))) if len(owner) else start
         return pa.table({"id": owner[new], "first": start[new], "last": start[np.append(new[1:], len(owner)) - 1] if len(owner) else start})
 
-    rows = docs.select("id", "text", "version").mapInArrow(surroundings, "shard long, id long, start long, bytes binary")
+    rows = docs.select("id", "text", "version").mapInArrow(surroundings, "shard long, ids array<long>, starts array<long>, bytes binary")
     return rows.groupBy("shard").applyInArrow(judge, "id long, first long, last long")
 
 
