@@ -118,11 +118,6 @@ def load_interval_set(interval_sets: DataFrame, set_name: str) -> IntervalSet:
     return IntervalSet(set_name, table, int(n), local)
 
 
-def interval_table(interval_sets: DataFrame, set_name: str) -> DataFrame:
-    """The typed lookup of one set: ordinal, start_ns, end_ns, interval_label (fails on a bad set)."""
-    return load_interval_set(interval_sets, set_name).table
-
-
 def _check_closed(closed: str) -> None:
     if closed not in CLOSED_MODES:
         raise ValueError(f"closed must be one of {CLOSED_MODES}, not {closed!r}")

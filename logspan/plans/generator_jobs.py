@@ -30,12 +30,6 @@ def validate_generator_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.validate_generator_runs(*_tables(spark, tables_dir))
 
 
-def valid_runs(spark: SparkSession, tables_dir: str) -> list[g.RunSettings]:
-    """Settings of every valid run (the runs table is small configuration)."""
-    checked = validate_generator_runs(spark, tables_dir).where("valid").select("run_id").collect()
-    return [load_run(spark, tables_dir, r["run_id"]) for r in checked]
-
-
 def level_range_sets(spark: SparkSession, tables_dir: str) -> dict[int, tuple[tuple[float, float, str], ...]]:
     """Ranges of every run whose level ranges are valid."""
     return g.range_sets(*_tables(spark, tables_dir))

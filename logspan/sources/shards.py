@@ -6,23 +6,27 @@ lines plus one newline each).  That rule depends on where the previous file
 ended, so it looks sequential; it is computed in parallel in three steps over
 range partitions of the ordered lines (a hot day spreads over many partitions):
 
-1. Every partition summarises how its first day's slice reacts to the bytes
-   already held by the open file when the slice begins.  Only the position of
-   the slice's first new file depends on that carry; from each possible first
-   position the rest is fixed, and the outcomes (files started, bytes held at the
-   end) collapse into a few runs of equal outcome.  Later days inside the
-   partition start fresh.
-2. The per-partition summaries (a few numbers each) are chained in partition
-   order to give each partition its carry and first file number.
+1. Every partition lists how its first day's slice may go on, depending on the
+   bytes already held by the open file when the slice begins.  Only the position
+   of the slice's first new file depends on that carry; from each possible first
+   position the rest is fixed.  Neighbouring positions with the same outcome (files
+   started, bytes held at the end) are one row.  Later days inside the partition
+   start fresh.
+2. One task streams over these rows in partition order and picks the one that
+   applies, which gives each partition its carry and first file number.  Only these
+   two numbers per partition reach the driver.
 3. Every partition numbers its lines from that carry.
 
-The ordered lines are checkpointed once, so steps 1 and 3 see the same partitions.
+Steps 1 and 3 jump from file start to file start by binary search on cumulated
+bytes.  The ordered lines are checkpointed once, so both see the same partitions.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,173 +39,179 @@ from pyspark.sql import types as T
 # value lets executors run them without logspan being installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("part", T.IntegerType()),
-        T.StructField("first_day", T.DateType()),
-        T.StructField("last_day", T.DateType()),
-        T.StructField("first_rows", T.LongType()),
-        T.StructField("first_total", T.LongType()),
-        # Runs of consecutive candidate first-file lines with equal outcome, by the
-        # start offset of their last line: a carry h gives the first run whose last
-        # offset is >= max_bytes - h; files and exit held of that run apply.
-        T.StructField("run_offsets", T.ArrayType(T.LongType())),
-        T.StructField("run_files", T.ArrayType(T.LongType())),
-        T.StructField("run_exit", T.ArrayType(T.LongType())),
-        # The last day of the partition, numbered from a fresh start (when it is not the first day).
-        T.StructField("last_files", T.LongType()),
-        T.StructField("last_exit", T.LongType()),
-    ]
+NO_DATE = -(2**31)
+_OUTCOMES = (
+    "part int, first_date int, last_date int, first_total long, last_files long, last_held long, "
+    "start long, files long, held long"
 )
 
 
-def _chains(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every line j as a file start: files started from j on, bytes held at the end, start offsets."""
-    n = len(sizes)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if n else np.zeros(0, dtype=np.int64)
-    total = int(sizes.sum()) if n else 0
-    nxt = np.searchsorted(starts, starts + max_bytes, side="left")
-    files = np.zeros(n, dtype=np.int64)
-    exit_held = np.zeros(n, dtype=np.int64)
-    for j in range(n - 1, -1, -1):
-        k = nxt[j]
-        if k >= n:
-            files[j], exit_held[j] = 1, total - starts[j]
-        else:
-            files[j], exit_held[j] = 1 + files[k], exit_held[k]
-    return files, exit_held, starts
-
-
-def _summarise(max_bytes: int):
+class OpenFile(NamedTuple):
+    """The file that takes the next line: its day in days since 1970, its number, and the bytes it holds."""
+
+    date: int
+    shard_no: int
+    held: int
+
+
+def _outcomes(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every line that may start a slice's first new file: its offset, the files started from it on, and the bytes held at the end.
+
+    Of neighbouring lines with the same outcome only the last is given.
+    """
+    starts = np.cumsum(sizes) - sizes
+    at = np.arange(min(len(sizes), np.count_nonzero(starts <= max_bytes) + 1))
+    files, held = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    going = np.arange(len(at))
+    while len(going):
+        files[going] += 1
+        following = np.searchsorted(starts, starts[at[going]] + max_bytes)
+        ended = following == len(sizes)
+        held[going[ended]] = sizes.sum() - starts[at[going[ended]]]
+        going = going[~ended]
+        at[going] = following[~ended]
+    last = np.flatnonzero(np.append((files[1:] != files[:-1]) | (held[1:] != held[:-1]), True))
+    return starts[last], files[last], held[last]
+
+
+def _list_outcomes(max_bytes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        frames = [b for b in batches if not b.empty]
+        frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        days = pdf["day"].to_numpy()
-        sizes = pdf["nbytes"].to_numpy(dtype=np.int64)
-        first_day, last_day = days[0], days[-1]
-        first = sizes[days == first_day]
-        files, exit_held, starts = _chains(first, max_bytes)
-        # Candidates for the first new file: every line starting within max_bytes of
-        # the slice, and the first line after them.
-        within = int(np.count_nonzero(starts <= max_bytes))
-        offs, fls, exs = [], [], []
-        for j in range(min(len(first), within + 1)):
-            if offs and fls[-1] == files[j] and exs[-1] == exit_held[j]:
-                offs[-1] = int(starts[j])
-                continue
-            offs.append(int(starts[j]))
-            fls.append(int(files[j]))
-            exs.append(int(exit_held[j]))
-        last_files = last_exit = None
-        if last_day != first_day:
-            lf, le, _ = _chains(sizes[days == last_day], max_bytes)
-            last_files, last_exit = int(lf[0]), int(le[0])
+        dates, sizes = (np.concatenate([f[c].to_numpy(np.int64) for f in frames]) for c in ("_date", "_bytes"))
+        first = sizes[dates == dates[0]]
+        start, files, held = _outcomes(first, max_bytes)
+        _, last_files, last_held = _outcomes(sizes[dates == dates[-1]], max_bytes)
         yield pd.DataFrame(
             {
-                "part": [part],
-                "first_day": [first_day],
-                "last_day": [last_day],
-                "first_rows": [len(first)],
-                "first_total": [int(first.sum())],
-                "run_offsets": [offs],
-                "run_files": [fls],
-                "run_exit": [exs],
-                "last_files": [last_files],
-                "last_exit": [last_exit],
+                "part": TaskContext.get().partitionId(),
+                "first_date": dates[0],
+                "last_date": dates[-1],
+                "first_total": first.sum(),
+                "last_files": last_files[0],
+                "last_held": last_held[0],
+                "start": start,
+                "files": files,
+                "held": held,
             }
         )
 
     return run
 
 
-def _chain_partitions(summaries: list, max_bytes: int) -> dict[int, tuple[int, int]]:
-    """Partition -> (bytes held when its first day's slice begins, number of the open file)."""
-    carry: dict[int, tuple[int, int]] = {}
-    day, held, open_no = None, 0, -1
-    for s in sorted(summaries, key=lambda r: r["part"]):
-        if s["first_day"] != day:
-            day, held, open_no = s["first_day"], max_bytes, -1  # a fresh day: the first line opens file 0
-        carry[s["part"]] = (held, open_no)
-        need = max_bytes - held
-        runs = list(zip(s["run_offsets"], s["run_files"], s["run_exit"]))
-        chosen = None
-        for last_off, fl, ex in runs:
-            if last_off >= need:
-                chosen = (fl, ex)
-                break
-        if chosen is None:
-            # No line of the slice starts at or past the need: the open file takes the whole slice.
-            held, files = held + s["first_total"], 0
-        else:
-            files, held = chosen
-        open_no += files
-        if s["last_day"] != s["first_day"]:
-            day, open_no, held = s["last_day"], s["last_files"] - 1, s["last_exit"]
-    return carry
+def _chain(max_bytes: int, open_file: OpenFile | None):
+    """Goes over all outcomes in order of partition and start; yields each partition's open file."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        date, number, held = open_file or (None, -1, max_bytes)
+        before, chosen = None, None  # the partition being read, and its outcome once that is known
+        for frame in batches:
+            carries = []
+            for part, rows in frame.groupby("part"):
+                head = next(rows.itertuples())
+                if before is None or part != before.part:
+                    if before is not None:
+                        date, number, held = _after(before, chosen, number, held)
+                    if head.first_date != date:
+                        date, number, held = head.first_date, -1, max_bytes  # a fresh day: its first line opens file 0
+                    carries.append((part, number, held))
+                    before, chosen = head, None
+                if chosen is None:
+                    at = int(np.searchsorted(rows["start"].to_numpy(), max_bytes - held))
+                    if at < len(rows):
+                        chosen = (int(rows["files"].iloc[at]), int(rows["held"].iloc[at]))
+            yield pd.DataFrame(carries, columns=["part", "shard_no", "held"])
+
+    return run
+
+
+def _after(part: tuple, chosen: tuple[int, int] | None, number: int, held: int) -> OpenFile:
+    """The open file at the end of a partition; without a chosen outcome the open file takes the whole first slice."""
+    if part.last_date != part.first_date:
+        return OpenFile(part.last_date, part.last_files - 1, part.last_held)
+    if chosen is None:
+        return OpenFile(part.first_date, number, held + part.first_total)
+    return OpenFile(part.first_date, number + chosen[0], chosen[1])
 
 
 def _number(max_bytes: int, carry: dict[int, tuple[int, int]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        held, open_no = carry.get(part, (max_bytes, -1))
-        day = None
-        first = True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            days = pdf["day"].to_numpy()
-            sizes = pdf["nbytes"].to_numpy(dtype=np.int64)
-            out = np.empty(len(pdf), dtype=np.int32)
-            for i in range(len(pdf)):
-                if first:
-                    day, first = days[i], False
-                elif days[i] != day:
-                    day, held, open_no = days[i], max_bytes, -1
-                if held >= max_bytes:
-                    open_no, held = open_no + 1, 0
-                out[i] = open_no
-                held += int(sizes[i])
-            yield pdf.drop(columns=["nbytes"]).assign(shard_no=out)
+        number, held = carry.get(TaskContext.get().partitionId(), (-1, max_bytes))
+        date = None
+        for frame in batches:
+            dates, sizes = (frame[c].to_numpy(np.int64) for c in ("_date", "_bytes"))
+            numbers = np.empty(len(frame), np.int32)
+            for a, b in pairwise(np.unique([0, *(np.flatnonzero(np.diff(dates)) + 1), len(frame)])):
+                if date is not None and dates[a] != date:
+                    number, held = -1, max_bytes
+                date = dates[a]
+                starts = np.cumsum(sizes[a:b]) - sizes[a:b]
+                at, opened = 0, -held  # the open file began ``held`` bytes before this slice
+                while (following := int(np.searchsorted(starts, opened + max_bytes))) < b - a:
+                    numbers[a + at : a + following] = number
+                    at, opened, number = following, int(starts[following]), number + 1
+                numbers[a + at : b] = number
+                held = int(sizes[a:b].sum()) - opened
+            yield frame.drop(columns=["_date", "_bytes"]).assign(shard_no=numbers)
 
     return run
 
 
-def assign_shards(lines: DataFrame, day_col: str, order_cols: list[str], max_bytes: int = 100_000) -> DataFrame:
+def assign_shards(
+    lines: DataFrame, day_col: str, order_cols: list[str], max_bytes: int = 100_000, open_file: OpenFile | None = None
+) -> DataFrame:
     """Adds shard_no (0, 1, 2 per day) to rows with a ``line``; see the module docstring for the rule.
 
     The input must have a ``line`` column, ``day_col`` and the ``order_cols`` that
-    fix the order within a day.  The session's checkpoint folder keeps the ordered
-    lines between the steps.
+    fix the order within a day.  ``open_file`` is the file an earlier part of the
+    same log left open, which lines of its day go on filling.  The session's
+    checkpoint folder keeps the ordered lines between the steps.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     spark = lines.sparkSession
-    sized = lines.withColumn("nbytes", (F.octet_length("line") + 1).cast("long"))
+    sized = lines.withColumns(
+        {
+            "_date": F.coalesce(F.unix_date(day_col), F.lit(NO_DATE)),
+            "_bytes": F.coalesce(F.octet_length("line") + 1, F.lit(1)).cast("long"),
+        }
+    )
     parts = max(spark.sparkContext.defaultParallelism, sized.rdd.getNumPartitions())
     ordered = sized.repartitionByRange(parts, day_col, *order_cols).sortWithinPartitions(day_col, *order_cols)
-    ordered = ordered.withColumnRenamed(day_col, "day") if day_col != "day" else ordered
-    # Steps 1 and 3 must see identical partitions and row order, so the ordered rows are kept once.
     ordered = ordered.checkpoint(eager=True)
-    summaries = ordered.select("day", "nbytes").mapInPandas(_summarise(max_bytes), _SUMMARY_SCHEMA).collect()
-    carry = _chain_partitions([s.asDict() for s in summaries], max_bytes)
-    schema = T.StructType([f for f in ordered.schema.fields if f.name != "nbytes"] + [T.StructField("shard_no", T.IntegerType())])
-    numbered = ordered.mapInPandas(_number(max_bytes, carry), schema)
-    return numbered.withColumnRenamed("day", day_col) if day_col != "day" else numbered
+    outcomes = ordered.select("_date", "_bytes").mapInPandas(_list_outcomes(max_bytes), _OUTCOMES)
+    in_order = outcomes.repartition(1).sortWithinPartitions("part", "start")
+    carries = in_order.mapInPandas(_chain(max_bytes, open_file), "part int, shard_no long, held long").collect()
+    schema = T.StructType([*lines.schema.fields, T.StructField("shard_no", T.IntegerType())])
+    return ordered.mapInPandas(_number(max_bytes, {c["part"]: (c["shard_no"], c["held"]) for c in carries}), schema)
 
 
-def write_shards(assigned: DataFrame, folder: str, day_col: str, order_cols: list[str], mode: str = "errorifexists") -> None:
+def write_shards(assigned: DataFrame, folder: str, day_col: str, order_cols: list[str], batch_id: int | None = None) -> None:
     """Write one text file per (day, shard_no): folder/day=YYYY-MM-DD/shard_no=N/part-*.txt, lines in order.
 
-    The folder must be new unless ``mode`` says otherwise; a job replaces only folders it owns.
+    The folder must be new.  With ``batch_id``, the lines are added to a folder of
+    earlier batches instead: each batch has its own sub-folder ``batch=ID`` in the
+    shards it fills, and writing a batch again replaces only what it wrote before.
     """
+    if batch_id is not None:
+        (
+            assigned.withColumn("batch", F.lit(batch_id))
+            .repartition(day_col, "shard_no")
+            .sortWithinPartitions(day_col, "shard_no", *order_cols)
+            .select(day_col, "shard_no", "batch", "line")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(day_col, "shard_no", "batch")
+            .option("lineSep", "\n")
+            .text(folder)
+        )
+        return
     (
         assigned.repartition(day_col, "shard_no")
         .sortWithinPartitions(day_col, "shard_no", *order_cols)
         .select(day_col, "shard_no", "line")
-        .write.mode(mode)
+        .write.mode("errorifexists")
         .partitionBy(day_col, "shard_no")
         .option("lineSep", "\n")
         .text(folder)

@@ -103,17 +103,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+SMALL_SCAN_SPLITS = 8  # about 1 GB at Spark's default split size
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions than cores.
+    """Round-robin ``df`` over up to ``SMALL_SCAN_SPLITS`` cores when its scan has fewer partitions.
 
     A small table stored in a few row groups would otherwise leave most cores idle
-    during the regex work on its lines; a large table has many more splits than
-    cores and is passed through untouched, so it is never shuffled for this.
+    during the regex work on its lines.  The bound is fixed, so a table above about
+    1 GB is never shuffled for this, however many cores the cluster has.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = min(SMALL_SCAN_SPLITS, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -7,6 +7,9 @@ built by the same expressions as the batch generator, so it equals row ``id`` of
 ``generate_logs`` whatever batch it falls in.  Batches are released at the run's
 pace; the stream stops after max_count records, or after duration_minutes of
 wall time when the run has no count.
+
+The text shards go on from batch to batch: a batch first fills the file that the
+one before left open, so a shard holds one part per batch that wrote to it.
 """
 
 from __future__ import annotations
@@ -19,10 +22,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logspan.operators import generator as g
-from logspan.sources.shards import assign_shards, write_shards
+from logspan.sources.shards import OpenFile, assign_shards, write_shards
+from logspan.workspace import path_exists
+
+
+def _left_open(spark: SparkSession, out_dir: str, batch_id: int) -> OpenFile | None:
+    """The shard that a batch left open; None before the first one."""
+    path = f"{out_dir}/open_shard/batch={batch_id}"
+    return OpenFile(*spark.read.parquet(path).select(*OpenFile._fields).first()) if path_exists(spark, path) else None
+
+
+def _write_batch_shards(records: DataFrame, out_dir: str, batch_id: int, max_bytes: int) -> None:
+    """Add a batch's lines to the shards and note which one it leaves open."""
+    spark = records.sparkSession
+    before = _left_open(spark, out_dir, batch_id - 1)
+    dated = records.select("id", "ts", "line", F.to_date("ts").alias("day"))
+    assigned = assign_shards(dated, "day", ["ts", "id"], max_bytes, before)
+    write_shards(assigned, f"{out_dir}/shards", "day", ["ts", "id"], batch_id)
+    filled = assigned.groupBy(F.unix_date("day").alias("date"), "shard_no").agg(F.sum(F.octet_length("line") + 1).alias("held"))
+    last = filled.orderBy(F.desc("date"), F.desc("shard_no")).first()
+    after = OpenFile(*last) if last else before
+    if last and before and after[:2] == before[:2]:
+        after = after._replace(held=after.held + before.held)
+    if after:
+        rows = spark.createDataFrame([after], "date int, shard_no int, held long")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/open_shard/batch={batch_id}")
 
 
-def start_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str, checkpoint_dir: str, batch_seconds: int = 5):
+def start_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str, checkpoint_dir: str, batch_seconds: int = 5, max_bytes: int = 100_000):
     """Start the stream; returns the StreamingQuery.  Records go to out_dir/records, shards to out_dir/shards."""
     batch_seconds = max(batch_seconds, math.ceil(run.period_ms / 1000))  # a slow run releases one record per period
     per_batch = max(1, math.floor(batch_seconds * 1000 / run.period_ms))
@@ -41,11 +68,7 @@ def start_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str
         # One folder per batch id, replaced on a retry, so a re-run batch writes its rows once.
         batch.write.mode("overwrite").parquet(f"{out_dir}/records/batch={batch_id}")
         kept = batch.sparkSession.read.parquet(f"{out_dir}/records/batch={batch_id}")
-        dated = kept.select("id", "ts", "line", F.to_date("ts").alias("day"))
-        # A retried batch replaces its own batch folder, so its lines are written once.
-        write_shards(
-            assign_shards(dated, "day", ["ts", "id"]), f"{out_dir}/shards/batch={batch_id}", "day", ["ts", "id"], "overwrite"
-        )
+        _write_batch_shards(kept, out_dir, batch_id, max_bytes)
 
     return (
         records.writeStream.option("checkpointLocation", checkpoint_dir)

@@ -1,11 +1,14 @@
 """Size-rolled day shards: the parallel numbering equals a plain sequential scan."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from logspan.sources.shards import assign_shards
+from logspan.sources.shards import assign_shards, write_shards
+from logspan.streaming import generator_stream
+from logspan.workspace import fresh_dir
 
 
 def sequential(rows, max_bytes):
@@ -20,7 +23,7 @@ def sequential(rows, max_bytes):
     return out
 
 
-@pytest.mark.parametrize("max_bytes,parts", [(50, 1), (50, 7), (333, 5), (1, 3), (10_000, 4)])
+@pytest.mark.parametrize("max_bytes,parts", [(50, 1), (50, 7), (333, 5), (1, 3), (10_000, 4), (10_000_000, 6)])
 def test_parallel_numbering_matches_sequential(spark, max_bytes, parts):
     rnd = random.Random(max_bytes * 31 + parts)
     # Made-up lines: one hot day holding most rows, a few small days, some non-ASCII text.
@@ -33,3 +36,31 @@ def test_parallel_numbering_matches_sequential(spark, max_bytes, parts):
     got = {r["rid"]: r["shard_no"] for r in assign_shards(df, "day", ["rid"], max_bytes).collect()}
     want = sequential([(r, d, ln) for r, d, ln in rows], max_bytes)
     assert got == want
+
+
+def test_written_files_hold_the_lines_in_order(spark):
+    rows = [(i, f"made-up line {i} " + "y" * (i % 37)) for i in range(500)]
+    df = spark.createDataFrame(rows, "rid long, line string").withColumn("day", F.lit("2024-03-05").cast("date"))
+    folder = fresh_dir(spark, "shard-test")
+    write_shards(assign_shards(df, "day", ["rid"], 1000), folder, "day", ["rid"])
+    files = defaultdict(list)
+    for r in spark.read.text(folder).select("value", "shard_no", F.col("_metadata.file_path")).collect():
+        files[r["shard_no"], r["file_path"]].append(r["value"])
+    assert [line for key in sorted(files) for line in files[key]] == [line for _, line in rows]
+    assert sorted(no for no, _ in files) == list(range(len(files)))
+
+
+def test_shards_go_on_across_batches(spark):
+    # Made-up lines, 400 a batch; the second batch is written twice, as after a crash.
+    rows = [(i, "2024-03-05" if i < 900 else "2024-03-06", "z" * (i % 53)) for i in range(1200)]
+    folder = fresh_dir(spark, "shard-stream-test")
+    for batch in (0, 1, 1, 2):
+        part = spark.createDataFrame(rows[batch * 400 : batch * 400 + 400], "id long, day string, line string")
+        generator_stream._write_batch_shards(part.withColumn("ts", F.col("day").cast("timestamp_ntz")), folder, batch, 1000)
+    found = spark.read.text(f"{folder}/shards").groupBy("day", "shard_no").agg(F.count("*"), F.sum(F.length("value")))
+    want = defaultdict(lambda: [0, 0])
+    numbers = sequential(rows, 1000)
+    for i, day, line in rows:
+        want[day, numbers[i]][0] += 1
+        want[day, numbers[i]][1] += len(line)
+    assert {(str(r[0]), r[1]): [r[2], r[3]] for r in found.collect()} == want
