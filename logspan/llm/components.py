@@ -18,6 +18,11 @@ def _nearest(pairs: DataFrame) -> DataFrame:
     return pairs.join(lowest, "u").withColumn("low", F.least("u", "low"))
 
 
+def _pairs(edges: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """For every row, one edge ``u, v`` for each of the named pairs of columns, in one pass."""
+    return edges.select(F.inline(F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in pairs])))
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """``node, component`` for every node of ``edges (u, v)``; a component is named by its smallest node.
 
@@ -29,16 +34,9 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     edges = materialise(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), name)
     before = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _nearest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        small = _nearest(large)
-        edges = materialise(
-            small.select(F.col("v").alias("u"), F.col("low").alias("v"))
-            .union(small.select("u", F.col("low").alias("v")))
-            .where("u <> v")
-            .distinct(),
-            name,
-        )
+        both = _pairs(edges, ("u", "v"), ("v", "u"))
+        large = _nearest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = materialise(_pairs(_nearest(large), ("v", "low"), ("u", "low")).where("u <> v").distinct(), name)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
