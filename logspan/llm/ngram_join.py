@@ -18,10 +18,17 @@ product is made in blocks, and only for entries that can reach the bound:
    of its keys.  Overlaps are counted, and entries below the bound that follows
    from the two sizes are dropped.  Those at the bound are links; those at half or
    more similarity make new, closer families.
-4. **Full products.** Small families, and closer ones that the links so far leave in
-   several parts, are multiplied in full, in blocks.  A block gives back only enough
-   links to connect what it found connected, so the pairs inside a family are never
-   listed.  A document of a small family is moved once.
+4. **Open keys.** Two similar documents may both be unlike the smallest document of
+   every key they share, as in texts built from standard sentences.  So the documents
+   of a key that do not link to its smallest one, and are not all in one closer
+   family, make a family of their own.  A document that does link to it cannot link
+   to one that is far from it, as one less the similarity is a distance.  Where these
+   families would move more documents than the large family as a whole, that one is
+   taken.
+5. **Full products.** Small families, those of open keys, and closer ones that the
+   links so far leave in several parts, are multiplied in full, in blocks.  A block
+   gives back only enough links to connect what it found connected, so the pairs
+   inside a family are never listed.  A document of a small family is moved once.
 
 Only a family whose members are alike but mostly below the bound costs the square
 of its size, spread over tasks of a fixed size.
@@ -35,7 +42,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspan.llm.bitmaps import bitmap, may_hold, with_ids
@@ -125,16 +132,18 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(profile, "id long, n long, one long, two long, keys array<long>")
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs ``(u, v)`` of every document and the smallest one that has a key in common with it, for each key.
+def _lowest_holders(profiles: DataFrame) -> DataFrame:
+    """``key, v``: every key that several documents have, and the smallest of them."""
+    keys = profiles.select("id", F.explode("keys").alias("key"))
+    return keys.groupBy("key").agg(F.min("id").alias("v"), F.max("id").alias("high")).where("v < high").select("key", "v")
+
 
-    Most keys belong to one document only; a bitmap of the others keeps them out
-    of the join.
+def _held_keys(profiles: DataFrame, lowest: DataFrame, bits: np.ndarray) -> DataFrame:
+    """``u, key, v``: every document with each key it shares and the smallest document ``v`` that has it.
+
+    Most keys belong to one document only; ``bits``, a bitmap of the others, keeps
+    them out of the join.
     """
-    keys = profiles.select("id", F.explode("keys").alias("key"))
-    lowest = keys.groupBy("key").agg(F.min("id").alias("v"), F.max("id").alias("high")).where("v < high").select("key", "v")
-    lowest = materialise(lowest, "ngram-keys")
-    bits = bitmap(lowest, "key")
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +153,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(owners[held]), pa.array(found[held])], names=["u", "key"])
 
     found = profiles.select("id", "keys").mapInArrow(shared, "u long, key long")
-    return found.join(lowest, "key").where("u > v").select("u", "v").distinct()
+    return found.join(lowest, "key").where("u > v").select("u", "key", "v")
 
 
 def _with_sets(docs: DataFrame, routes: DataFrame, width: int) -> DataFrame:
@@ -167,12 +176,16 @@ def _with_sets(docs: DataFrame, routes: DataFrame, width: int) -> DataFrame:
 
 
 def _first_product(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs (u, v)`` that are at least half similar, and whether they link.
+    """Those of ``pairs (u, v)`` that are near each other, and whether they link.
+
+    Near is half similar, or less if ``percent`` is under 75: whatever links to a
+    document that links to ``v`` is near ``v``.
 
     Each ``v`` is one row of the incidence matrix; it meets its partners in blocks
     of about ``BLOCK_ROWS`` rows, so a document with very many partners is spread
     over tasks.
     """
+    near_percent = min(50, 2 * percent - 100)
     blocks = pairs.groupBy("v").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     routes = (
         pairs.join(blocks, "v")
@@ -191,7 +204,7 @@ def _first_product(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
         held = (place < len(own)) & (np.append(own, np.uint64(0))[place] == flat)
         overlap = np.diff(np.append(0, np.cumsum(held))[np.append(0, np.cumsum(sizes))])
         union = sizes + len(own) - overlap
-        near = (2 * overlap >= union) & (ids != target)
+        near = (100 * overlap >= near_percent * union) & (ids != target)
         linked = 100 * overlap >= percent * union
         return pa.table({"u": ids[near], "v": np.full(near.sum(), target, np.int64), "linked": linked[near]})
 
@@ -231,13 +244,41 @@ def connecting_links(rows: list[np.ndarray], percent: int) -> tuple[np.ndarray,
     return joined, lowest[joined]
 
 
+def _parts(rows: Column) -> Column:
+    """How many parts a family of so many documents is dealt to; each document is moved once less."""
+    return F.greatest(F.lit(2), F.ceil(rows / PART_ROWS)).cast("long")
+
+
+def _open_families(held: DataFrame, near: DataFrame, placed: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Families ``(id, family)`` for similar documents that are far from the smallest holder of every key they share.
+
+    ``held`` has the keys of the ``large`` families, ``near`` their first product
+    and ``placed`` the closer families.  The first table has the large families that
+    are cheaper to multiply as a whole, the second a family for each open key of the
+    others.
+    """
+    far = held.join(near.where("linked").select("u", "v"), ["u", "v"], "left_anti")
+    far = far.join(placed.select(F.col("id").alias("u"), F.col("family").alias("closer")), "u", "left")
+    far = materialise(far.select("u", "key", "v", F.coalesce("closer", "u").alias("closer")), "ngram-far")
+    keys = far.groupBy("key", "v").agg(
+        F.min("closer").alias("a"), F.max("closer").alias("b"), F.count("*").alias("rows"), F.bit_xor(F.xxhash64("u")).alias("members")
+    )
+    keys = keys.where("a < b").groupBy("rows", "members").agg(F.min(F.struct("key", "v")).alias("first"))  # equal families once
+    keys = materialise(keys.select("first.key", "first.v", "rows"), "ngram-open")
+    moved = keys.join(large.withColumnRenamed("id", "v"), "v").groupBy("family", "n").agg(F.sum(F.col("rows") * (_parts(F.col("rows")) - 1)).alias("moved"))
+    whole = large.join(moved.where(F.col("moved") >= F.col("n") * (_parts(F.col("n")) - 1)).select("family"), "family").select("id", "family")
+    whole = materialise(whole, "ngram-whole")
+    single = far.join(keys.select("key"), "key").select(F.col("u").alias("id"), F.col("key").alias("family"))
+    return whole, single.join(whole.select("id"), "id", "left_anti")
+
+
 def _second_product(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(u, v)`` that connect whatever links connect inside each of ``families (id, family)``.
 
     A family is dealt to parts of about ``PART_ROWS`` documents, and every two
     parts meet in one task.
     """
-    parts = families.groupBy("family").agg(F.greatest(F.lit(2), F.ceil(F.count("*") / PART_ROWS)).cast("long").alias("parts"))
+    parts = families.groupBy("family").agg(_parts(F.count("*")).alias("parts"))
     whole = families.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
     met = whole.select("id", "family", "parts", "part", other).where("other <> part")
@@ -269,7 +310,9 @@ def near_duplicate_groups(
     copies = materialise(filled.groupBy("one", "two").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "ngram-copies")
     firsts = filled.join(copies.select(F.col("first").alias("id"), "one", "two"), ["id", "one", "two"], "left_semi")
 
-    pairs = materialise(_candidates(firsts), "ngram-pairs")
+    lowest = materialise(_lowest_holders(firsts), "ngram-keys")
+    bits = bitmap(lowest, "key")
+    pairs = materialise(_held_keys(firsts, lowest, bits).select("u", "v").distinct(), "ngram-pairs")
     alike = connected_components(pairs).select(F.col("node").alias("id"), F.col("component").alias("family"))
     alike = materialise(alike.join(alike.groupBy("family").agg(F.count("*").alias("n")), "family"), "ngram-alike")
     small, large = alike.where(F.col("n") <= PART_ROWS), alike.where(F.col("n") > PART_ROWS)
@@ -280,8 +323,10 @@ def near_duplicate_groups(
     placed = connected_components(near.select("u", "v")).withColumnRenamed("component", "family")
     placed = placed.join(connected_components(links), "node", "left").select(F.col("node").alias("id"), "family", F.coalesce("component", "node").alias("group"))
     apart = placed.groupBy("family").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count("*").alias("n")).where("a < b and n > 2")
-    closer = placed.join(apart.select("family"), "family").select("id", "family")
-    families = materialise(small.select("id", "family").union(closer), "ngram-families")
+    held = _held_keys(firsts.join(large.select("id"), "id", "left_semi"), lowest, bits)
+    whole, single = _open_families(held, near, placed, large)
+    closer = placed.join(apart.select("family"), "family").join(whole.select("id"), "id", "left_anti").select("id", "family")
+    families = materialise(small.select("id", "family").union(whole).union(closer).union(single), "ngram-families")
     final = connected_components(links.union(_second_product(docs, families, width, percent)))
 
     final = copies.join(final, copies["first"] == final["node"], "left").select("one", "two", F.coalesce("component", "first").alias("component_id"))

@@ -66,6 +66,22 @@ def test_near_duplicates(docs, texts, width, percent, part_rows, monkeypatch):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("part_rows", [50, 600])
+def test_near_duplicates_among_forms(spark, part_rows, monkeypatch):
+    """Two near copies link even if earlier texts, all unlike them, have every key they share."""
+    monkeypatch.setattr(ngram_join, "PART_ROWS", part_rows)  # with 600, the whole family costs less than its open keys
+    draw = random.Random(8)
+    blank = [f"s{i}" for i in range(100)]  # a word stands for a standard sentence
+    forms = []
+    for n in range(600):
+        kept = set(draw.sample(range(100), 60))
+        forms.append([word if i in kept else f"{word}-{n}" for i, word in enumerate(blank)])
+    forms += [blank, [*blank[:-8], *(f"{word}x" for word in blank[-8:])]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(forms)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs, 1).collect()}
+    assert got == {i: min(i, 600) for i in range(602)}
+
+
 def test_repeated_passages(spark, texts):
     passages = [t for t in texts.values() if t and len(t) > 200]
     rows = [*texts.items(), *((1000, t) for t in (passages[0], "own " * 30, passages[1] + " own", passages[1] + " own"))]  # one id, four rows
