@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspan.llm.exact_dedup import exact_duplicates
@@ -25,27 +25,44 @@ GOOD_SCORE = 0.7
 SEQUENCE_CHARS = 8192
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less those whose ids ``dropped`` lists; documents without an id always stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _staying(docs: DataFrame, row: Column, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay by ``judged (row, stays)``; of those with the same ``row``, one.
+
+    ``row`` hashes the identifier and the text, so identifiers may repeat or be NULL.
+    """
+    odd = judged.groupBy("row").agg(F.first("stays").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1")
+    odd = materialise(odd, "judged-rows")
+    repeated = materialise(odd.where("stays").select("row"), "repeated-rows")
+    keyed = docs.withColumn("row", row)
+    once = keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return keyed.join(odd, "row", "left_anti").union(once).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier, fitted on all labelled ones, scores at 0.7 or more."""
-    stats = materialise(with_text_stats(docs), "text-stats")
     labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    model = fit_quality(materialise(labelled_features(stats, labels), "labelled-features"))
-    return _without(docs, score_quality(stats, model).where(F.col("score") < GOOD_SCORE).withColumnRenamed("id", "doc_id"))
+    known = with_text_stats(docs)
+    labelled = materialise(labelled_features(known, labels.where("label is not null")), "labelled-features")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # the whole row goes along with its counts
+    return score_quality(with_text_stats(rows, "row"), fit_quality(labelled)).where(F.col("score") >= GOOD_SCORE).select("id.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with the same text, the one with the smallest id."""
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    judged = exact_duplicates(docs).select(F.xxhash64("text_sha256", "doc_id").alias("row"), F.col("kept").alias("stays"))
+    return _staying(docs, F.xxhash64(digest, F.col("doc_id").cast("long")), judged)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates (80 % of five-word shingles shared), the document with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("component_id <> doc_id"))
+    row = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(row.alias("row"), "doc_id", "text")
+    groups = materialise(near_duplicate_groups(rows, id_col="row").select("row", "component_id"), "row-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    named = groups.join(rows.select("row", "doc_id").distinct(), "row")
+    first = named.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row", F.lit(True).alias("stays"))
+    return _staying(docs, row, groups.join(first, "row", "left").select("row", F.coalesce("stays", F.lit(False)).alias("stays")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
