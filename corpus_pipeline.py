@@ -39,10 +39,15 @@ def _staying(docs: DataFrame, row: Column, judged: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a classifier, fitted on all labelled ones, scores at 0.7 or more."""
+    """Documents that a classifier, fitted on all labelled ones of ``tables_dir``, scores at 0.7 or more.
+
+    Without any labelled document there is nothing to judge by, and all stay.
+    """
     labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    known = with_text_stats(docs)
+    known = with_text_stats(read_table(spark, tables_dir, "documents"))
     labelled = materialise(labelled_features(known, labels.where("label is not null")), "labelled-features")
+    if labelled.isEmpty():
+        return docs
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # the whole row goes along with its counts
     return score_quality(with_text_stats(rows, "row"), fit_quality(labelled)).where(F.col("score") >= GOOD_SCORE).select("id.*")
 

@@ -1,6 +1,8 @@
-"""The filter stages of the corpus pipeline on rows with repeated and missing identifiers."""
+"""The filter stages of the corpus pipeline on rows with repeated and missing identifiers, and on unlabelled documents."""
 
-from corpus_pipeline import distinct_texts, one_of_each_group
+from pyspark.sql import functions as F
+
+from corpus_pipeline import distinct_texts, good_quality, one_of_each_group
 
 SCHEMA = "doc_id long, text string"
 
@@ -15,3 +17,14 @@ def test_duplicates_are_judged_by_row(spark):
     assert _rows(distinct_texts(spark, spark.createDataFrame(rows, SCHEMA), "")) == sorted([(1, base), (1, other), (3, "c"), (None, "d")], key=str)
     rows = [(1, base), (2, base + " end"), (2, other), (2, other), (None, base + " stop"), (None, third)]
     assert _rows(one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "")) == sorted([(1, base), (2, other), (None, third)], key=str)
+
+
+def test_quality_of_unlabelled_documents(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    kept = _rows(good_quality(spark, docs, sf001).select("text"))
+    assert 0 < len(kept) < docs.count()
+    for new_id in (F.lit(None), F.lit(-1), -1 - F.col("doc_id")):  # missing, repeated and unknown identifiers
+        assert _rows(good_quality(spark, docs.withColumn("doc_id", new_id.cast("long")), sf001).select("text")) == kept
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{sf001}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert good_quality(spark, docs, str(tmp_path)).count() == docs.count()
