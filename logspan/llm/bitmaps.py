@@ -41,15 +41,17 @@ def may_hold(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 
 def _scrambled(ids: pd.Series) -> np.ndarray:
-    return mix(ids.fillna(0).to_numpy(np.int64).view(np.uint64))
+    return mix(ids.to_numpy(np.int64).view(np.uint64))
 
 
 def with_ids(docs: DataFrame, wanted: DataFrame, keep: bool = True) -> DataFrame:
     """Rows of ``docs`` whose ``id`` may be in ``wanted``; with ``keep=False``, those whose id certainly is not.
 
-    The two calls split ``docs`` without loss.
+    The two calls split ``docs`` without loss.  NULL counts as 0, and is filled in
+    before pandas would turn the other ids into floats, which round large ones.
     """
+    filled = F.coalesce("id", F.lit(0).cast("long"))
     scramble = F.pandas_udf(lambda ids: pd.Series(_scrambled(ids).view(np.int64)), "long")
-    bits = bitmap(wanted.select(scramble("id").alias("number")), "number")
+    bits = bitmap(wanted.select(scramble(filled).alias("number")), "number")
     test = F.pandas_udf(lambda ids: pd.Series(may_hold(bits, _scrambled(ids)) == keep), "boolean")
-    return docs.where(test("id"))
+    return docs.where(test(filled))

@@ -6,9 +6,11 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from logspan.llm import exact_dedup, ngram_join
+from logspan.llm.bitmaps import with_ids
 from logspan.llm.exact_dedup import exact_duplicates
 from logspan.llm.ngram_join import near_duplicate_groups
 from logspan.llm.repeated_passages import remove_repeated_passages
@@ -82,6 +84,12 @@ def test_near_duplicates_among_forms(spark, part_rows, monkeypatch):
     assert got == {i: min(i, 600) for i in range(602)}
 
 
+def test_large_ids_beside_a_missing_one(spark):
+    ids = [(1 << 62) + 12345 * i + 1 for i in range(50)]
+    docs = spark.createDataFrame([(i,) for i in [*ids, None]], "id long").coalesce(1)
+    assert {r["id"] for r in with_ids(docs, docs.where("id is not null")).collect()} >= set(ids)
+
+
 def test_repeated_passages(spark, texts):
     passages = [t for t in texts.values() if t and len(t) > 200]
     rows = [*texts.items(), *((1000, t) for t in (passages[0], "own " * 30, passages[1] + " own", passages[1] + " own"))]  # one id, four rows
