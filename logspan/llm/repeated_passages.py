@@ -14,8 +14,8 @@ identifier, the bytes it covers go.
    replaces Kasai's byte-by-byte scan.  Each run of suffixes that agree on 50 bytes
    is one repeated string; all but its smallest document lose it.  Surroundings that
    many documents have in full are sorted once.
-4. **Merging.** The strings that documents lose are laid over their texts, and
-   binary search joins them to maximal runs.
+4. **Merging.** Shards need no merging, as all copies of a string share one.  The
+   spans that a document loses are sorted, and one sweep joins them to maximal runs.
 
 Documents with equal texts are judged once, as the smallest of them.
 """
