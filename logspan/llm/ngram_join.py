@@ -9,9 +9,9 @@ product is made in blocks, and only for entries that can reach the bound:
 2. **Candidates.** Two sets of sizes a and b that are similar enough differ in at
    most ``k = (1 - s) / (1 + s) * (a + b)`` n-grams.  Dealt at random to ``k + 1``
    segments, those leave over a third of the segments untouched, so similar sets
-   agree on whole segments.  The hashes of 48 segments are a document's keys; a
-   pair just at the bound shares none with a chance of about 1 in 10^8.  Documents
-   that share only a passage hardly ever agree on a segment.
+   agree on whole segments.  The hashes of 48 segments are a document's keys; with
+   a bound of 80 %, a pair just at it shares none with a chance of at most about 1 in
+   10^7.  Documents that share only a passage hardly ever agree on a segment.
    Documents joined by common keys, directly or not, are a *family*, inside which
    all links lie.
 3. **Large families.** Every document is held against the smallest document of each
@@ -84,7 +84,8 @@ def segment_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
 
     The number of segments follows from the size class of the smaller set of a
     pair.  The larger one is in the same class or the next, so every set has the
-    keys of its own class and of the one below.  Small sets are dealt several times.
+    keys of its own class and of the one below.  Small sets are dealt several times,
+    and the smallest may have smaller segments.
     """
     similar = percent / 100
     found = [ngrams[:0]]
@@ -103,7 +104,7 @@ def segment_keys(ngrams: np.ndarray, percent: int) -> np.ndarray:
         place, dealt = place[chosen], dealt[chosen]
         sums = np.zeros(KEYS, np.uint64)
         np.add.at(sums, place, mix(dealt))
-        full = np.bincount(place, minlength=KEYS) >= LEAST_IN_SEGMENT
+        full = np.bincount(place, minlength=KEYS) >= min(LEAST_IN_SEGMENT, max(1, int(top) // 2))
         found.append(mix(sums + mix(np.arange(KEYS, dtype=np.uint64) + np.uint64(size_class << 32)))[full])
     return np.concatenate(found)
 

@@ -84,6 +84,15 @@ def test_near_duplicates_among_forms(spark, part_rows, monkeypatch):
     assert got == {i: min(i, 600) for i in range(602)}
 
 
+def test_small_sets_share_a_key():
+    """Texts of 8 and 9 words that link; with at least three shingles in every segment, these two share no key."""
+    words = [f"11870-{i}" for i in range(9)]
+    short, long = " ".join(words[:8]).encode(), " ".join(words).encode()
+    sets = ngram_join.ngram_sets(np.frombuffer(short + long, np.uint8), np.array([0, len(short), len(short + long)]), 5)
+    a, b = (ngram_join.segment_keys(s, 80) for s in sets)
+    assert np.isin(a, b).any()
+
+
 def test_large_ids_beside_a_missing_one(spark):
     ids = [(1 << 62) + 12345 * i + 1 for i in range(50)]
     docs = spark.createDataFrame([(i,) for i in [*ids, None]], "id long").coalesce(1)
