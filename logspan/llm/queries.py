@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logspan.llm.bpe import encode_documents
@@ -13,6 +13,7 @@ from logspan.llm.personal_data import find_personal_data, train_tagger
 from logspan.llm.quality_classifier import fit_quality, labelled_features, score_quality
 from logspan.llm.quality_rules import judge_quality, text_rules
 from logspan.llm.repeated_passages import remove_repeated_passages
+from logspan.llm.secret_scan import COMMON_SECRETS, find_secrets
 from logspan.llm.storage import materialise, read_table
 from logspan.llm.text_stats import with_text_stats
 from logspan.llm.url_filters import ALLOW, BLOCK, UrlRule, filter_urls
@@ -97,3 +98,20 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents have."""
     return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each common kind, a digest of these, and all of them as ``kind:start:end``."""
+    common = [rule.kind for rule in COMMON_SECRETS]
+    rows = find_secrets(read_table(spark, tables_dir, "documents"))
+    of_common_kind = F.filter("secrets", lambda s: s["kind"].isin(common))
+    return rows.select(
+        "doc_id",
+        *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(_spelled(of_common_kind), 256).alias("base_sha256"),
+        _spelled(F.col("secrets")).alias("spans"),
+    )
+
+
+def _spelled(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
