@@ -104,14 +104,17 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: how many of each common kind, a digest of these, and all of them as ``kind:start:end``."""
     common = [rule.kind for rule in COMMON_SECRETS]
     rows = find_secrets(read_table(spark, tables_dir, "documents"))
-    of_common_kind = F.filter("secrets", lambda s: s["kind"].isin(common))
     return rows.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common],
-        F.sha2(_spelled(of_common_kind), 256).alias("base_sha256"),
+        *[F.size(_of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(_spelled(_of_kinds(common)), 256).alias("base_sha256"),
         _spelled(F.col("secrets")).alias("spans"),
     )
 
 
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+
 def _spelled(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -1,11 +1,14 @@
 """Trigram queries and the secret scan against running every rule on every text; all secrets here are made up."""
 
+import hashlib
+import os
 import random
 import re
 
 import pyarrow as pa
 import pytest
 
+from logspan.llm.queries import document_secrets
 from logspan.llm.secret_scan import COMMON_SECRETS, ISSUED_SECRETS, SecretRule, SecretScanner, find_secrets
 from logspan.llm.trigrams import ANYTHING, AllOf, AnyOf, trigram_query
 
@@ -78,3 +81,22 @@ def test_empty_table_and_no_rules(spark):
     assert [r["secrets"] for r in find_secrets(docs, []).collect()] == [[]]
     rule = SecretRule("own", "(abc)+", 2, 1)
     assert [tuple(s) for s in find_secrets(docs, [rule]).first()["secrets"]] == [("own", 8, 11), ("own", 14, 17)]
+
+
+def test_document_secrets(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = {r["doc_id"]: r for r in document_secrets(spark, folder).collect()}
+    assert found.keys() == texts.keys()
+    for i, text in texts.items():
+        spans = [
+            (m.start(), k, m.end())
+            for k, rule in enumerate(COMMON_SECRETS)
+            for m in re.finditer(rule.expression, text)
+            if len(m[rule.group]) >= rule.least
+        ]
+        spelled = ",".join(f"{COMMON_SECRETS[k].kind}:{start}:{end}" for start, k, end in sorted(spans))
+        assert found[i]["base_sha256"] == hashlib.sha256(spelled.encode()).hexdigest()
+        assert [found[i][f"n_{rule.kind}"] for rule in COMMON_SECRETS] == [sum(s[1] == k for s in spans) for k in range(3)]
+        assert set(filter(None, spelled.split(","))) <= set(found[i]["spans"].split(","))
+    assert sum(r["n_assign"] for r in found.values()) > 0
