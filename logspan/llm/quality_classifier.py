@@ -13,15 +13,19 @@ labelled rows are used, however many there are.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logspan.llm.text_blocks import text_blocks
+from logspan.llm.text_stats import block_stats
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 N_FEATURES = 256
@@ -30,26 +34,33 @@ BINS = 2000
 _SUMS = "slot long, sums binary"
 
 
-def quality_features() -> list[Column]:
-    """Ratios and sizes from the counts of ``text_stats``, defined for empty texts too."""
-    words, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
-    lines = F.greatest(F.col("n_lines"), F.lit(1))
+def _ratios(count: Callable, log, log1p, sqrt, at_least_one: Callable) -> list:
+    """Ratios and sizes from the counts of ``text_stats``, defined for empty texts too.
+
+    Counts and functions are those of Spark columns or of NumPy arrays.
+    """
+    words, chars, lines = (at_least_one(count(c)) for c in ("n_words", "word_chars", "n_lines"))
     return [
-        F.log1p("n_words"),
-        F.col("word_chars") / words,
-        F.sqrt(F.col("n_symbols") / chars),
-        F.sqrt(F.col("n_upper") / chars),
-        F.sqrt(F.col("n_digits") / chars),
-        F.sqrt(F.col("n_punctuation") / words),
-        F.sqrt(F.col("n_exclamations") / words),
-        F.col("n_dup_lines") / lines,
-        F.sqrt(F.col("n_repeat_words") / words),
-        F.log(F.greatest(F.col("n_distinct_words"), F.lit(1)) / F.sqrt(words)),
-        F.col("n_distinct_words") / words,
-        F.log1p("max_word_bytes"),
+        log1p(count("n_words")),
+        count("word_chars") / words,
+        sqrt(count("n_symbols") / chars),
+        sqrt(count("n_upper") / chars),
+        sqrt(count("n_digits") / chars),
+        sqrt(count("n_punctuation") / words),
+        sqrt(count("n_exclamations") / words),
+        count("n_dup_lines") / lines,
+        sqrt(count("n_repeat_words") / words),
+        log(at_least_one(count("n_distinct_words")) / sqrt(words)),
+        count("n_distinct_words") / words,
+        log1p(count("max_word_bytes")),
     ]
 
 
+def quality_features() -> list[Column]:
+    """What the classifier reads, as columns over a table of counts."""
+    return _ratios(F.col, F.log, F.log1p, F.sqrt, lambda c: F.greatest(c, F.lit(1)))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Scaling, random directions, ridge weights and the calibration curve."""
@@ -159,3 +170,21 @@ def labelled_features(stats: DataFrame, labels: DataFrame) -> DataFrame:
     """
     features = F.array(*[x.cast("double") for x in quality_features()]).alias("features")
     return stats.join(labels.select("id", "label"), "id").select(features, "label")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns.
+
+    Texts are counted, scored and dropped in one step, a block at a time.  NULL counts
+    as empty text.
+    """
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(at)):
+                counts = block_stats(block.data, block.starts)
+                features = np.column_stack(_ratios(counts.__getitem__, np.log, np.log1p, np.sqrt, lambda c: np.maximum(c, 1)))
+                yield batch.slice(block.first, block.last - block.first).filter(pa.array(model.score(features) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

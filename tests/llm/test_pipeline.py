@@ -19,6 +19,16 @@ def test_duplicates_are_judged_by_row(spark):
     assert _rows(one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "")) == sorted([(1, base), (2, other), (None, third)], key=str)
 
 
+def test_columns_with_clashing_and_odd_names(spark, sf001):
+    docs = spark.createDataFrame([(1, "a b", "x", 2.5), (2, "a b", "y", None), (3, "c", None, 0.5)], "doc_id long, text string, row string, `stays or not` double")
+    for stage in (distinct_texts, one_of_each_group):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and _rows(kept) == _rows(docs.where("doc_id <> 2"))
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.lit("x").alias("row"), F.lit(0.5).alias("stays or not"))
+    kept = good_quality(spark, texts, sf001)
+    assert kept.columns == texts.columns and kept.where("row = 'x' and `stays or not` = 0.5").count() == kept.count() > 0
+
+
 def test_quality_of_unlabelled_documents(spark, sf001, tmp_path):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = _rows(good_quality(spark, docs, sf001).select("text"))
