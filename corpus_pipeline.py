@@ -17,7 +17,7 @@ from logspan.llm.exact_dedup import exact_duplicates
 from logspan.llm.ngram_join import near_duplicate_groups
 from logspan.llm.packing import pack_documents
 from logspan.llm.personal_data import mask_personal_data, train_tagger
-from logspan.llm.quality_classifier import fit_quality, labelled_features, score_quality
+from logspan.llm.quality_classifier import fit_quality, keep_good, labelled_features
 from logspan.llm.storage import materialise, read_table
 from logspan.llm.text_stats import with_text_stats
 
@@ -30,12 +30,13 @@ def _staying(docs: DataFrame, row: Column, judged: DataFrame) -> DataFrame:
 
     ``row`` hashes the identifier and the text, so identifiers may repeat or be NULL.
     """
-    odd = judged.groupBy("row").agg(F.first("stays").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1")
+    key = "row".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any column of the input, so unlike all
+    odd = judged.groupBy(F.col("row").alias(key)).agg(F.first("stays").alias("stays"), F.count("*").alias("rows")).where("not stays or rows > 1")
     odd = materialise(odd, "judged-rows")
-    repeated = materialise(odd.where("stays").select("row"), "repeated-rows")
-    keyed = docs.withColumn("row", row)
-    once = keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"])
-    return keyed.join(odd, "row", "left_anti").union(once).select(*docs.columns)
+    repeated = materialise(odd.where("stays").select(key), "repeated-rows")
+    keyed = docs.withColumn(key, row)
+    once = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+    return keyed.join(odd.select(key), key, "left_anti").union(once).drop(key)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +49,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     labelled = materialise(labelled_features(known, labels.where("label is not null")), "labelled-features")
     if labelled.isEmpty():
         return docs
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # the whole row goes along with its counts
-    return score_quality(with_text_stats(rows, "row"), fit_quality(labelled)).where(F.col("score") >= GOOD_SCORE).select("id.*")
+    return keep_good(docs, fit_quality(labelled), GOOD_SCORE)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
