@@ -43,6 +43,7 @@ ANCHOR = 16
 REACH = LENGTH - ANCHOR  # how far before a string's end its anchor may start
 DOCS_PER_SHARD = 250
 BLOCK_BYTES = 1 << 16  # what is made of a block stays in a core's cache
+SENT_BYTES = 1 << 22  # surroundings that a task holds before it sends them on
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            owners, starts, anchor_hashes, pieces = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
+            owners, starts, anchor_hashes, pieces, size = [], [], [], [], 0
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
                 first, last, _, hashes = anchors(block.data, block.starts)
                 hashes = mix(hashes)
@@ -156,15 +157,23 @@ def _lost_spans(docs: DataFrame) -> DataFrame:
                 starts.append(versions[block.first + document] << 32 | first - block.starts[document])
                 anchor_hashes.append(hashes[shared])
                 pieces += [raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-            # Surroundings that several documents of the batch have are sent once, with all their places.
-            kinds = pa.array(pieces, pa.binary()).dictionary_encode()
-            kind = kinds.indices.to_numpy()
-            order = np.argsort(kind, kind="stable")
-            new = np.flatnonzero(np.diff(kind[order], prepend=-1))
-            bounds = pa.array(np.append(new, len(kind)).astype(np.int32))
-            shard = (np.concatenate(anchor_hashes)[order[new]] >> np.uint64(32)) % np.uint64(shards)
-            places = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x)[order])) for x in (owners, starts)]
-            yield pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int64)), *places, kinds.dictionary], names=["shard", "ids", "starts", "bytes"])
+                size += int((last - first).sum()) + LENGTH * len(first)
+                if size > SENT_BYTES:
+                    yield addressed(owners, starts, anchor_hashes, pieces)
+                    owners, starts, anchor_hashes, pieces, size = [], [], [], [], 0
+            if pieces:
+                yield addressed(owners, starts, anchor_hashes, pieces)
+
+    def addressed(owners: list, starts: list, anchor_hashes: list, pieces: list[bytes]) -> pa.RecordBatch:
+        """Surroundings with their shard; what several documents have is sent once, with all its places."""
+        kinds = pa.array(pieces, pa.binary()).dictionary_encode()
+        kind = kinds.indices.to_numpy()
+        order = np.argsort(kind, kind="stable")
+        new = np.flatnonzero(np.diff(kind[order], prepend=-1))
+        bounds = pa.array(np.append(new, len(kind)).astype(np.int32))
+        shard = (np.concatenate(anchor_hashes)[order[new]] >> np.uint64(32)) % np.uint64(shards)
+        places = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x)[order])) for x in (owners, starts)]
+        return pa.RecordBatch.from_arrays([pa.array(shard.astype(np.int64)), *places, kinds.dictionary], names=["shard", "ids", "starts", "bytes"])
 
     def judge(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
