@@ -53,10 +53,10 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         F.size(F.regexp_extract_all(text, F.lit(r"([^\x20\x09-\x0D]+)"))).alias("words"),
     )
     rows = materialise(rows, "hashed-turns")
-    placed = running(rows, ["conv_id"], "block", [F.col("turn").asc_nulls_first(), "role", "h1", "h2"], {"depth": F.lit(1)})
+    placed = running(rows, ["conv_id"], ["block"], [F.col("turn").asc_nulls_first(), "role", "h1", "h2"], {"depth": F.lit(1)})
     steps = {f"k{i}": F.xxhash64(F.lit(i), "depth", f"h{i}") for i in (1, 2)}
     placed = materialise(placed.select("conv_id", "block", "depth", "words", *[c.alias(f"s{k[1]}") for k, c in steps.items()]), "placed-turns")
-    paths = running(placed, ["conv_id"], "block", ["depth"], {"k1": F.col("s1"), "k2": F.col("s2")}, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+    paths = running(placed, ["conv_id"], ["block"], ["depth"], {"k1": F.col("s1"), "k2": F.col("s2")}, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     paths = paths.select(
         "conv_id", "depth", "k1", "k2", F.col("k1").bitwiseXOR(F.col("s1")).alias("p1"), F.col("k2").bitwiseXOR(F.col("s2")).alias("p2"), "words"
     )
