@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 def running(
     rows: DataFrame,
     keys: list[str],
-    block: str,
+    block: list[str],
     order: list[str | Column],
     columns: dict[str, Column],
     total: Callable[[Column], Column] = F.sum,
@@ -26,11 +26,11 @@ def running(
     rows spreads over tasks; only one row per block meets in a task.  ``plus`` joins two
     totals.  ``rows`` is read twice.  Rows with a NULL key or block are left out.
     """
-    inside = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy(*keys, block).agg(*[total(value).alias(name) for name, value in columns.items()])
-    before = sums.select(*keys, block, *[total(F.col(name)).over(earlier).alias(f"_{name}_before") for name in columns])
+    inside = Window.partitionBy(*keys, *block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, *block).agg(*[total(value).alias(name) for name, value in columns.items()])
+    before = sums.select(*keys, *block, *[total(F.col(name)).over(earlier).alias(f"_{name}_before") for name in columns])
     local = rows.withColumns({name: total(value).over(inside) for name, value in columns.items()})
-    joined = local.join(before, [*keys, block])
+    joined = local.join(before, [*keys, *block])
     whole = {name: F.coalesce(plus(F.col(name), F.col(f"_{name}_before")), F.col(name)) for name in columns}
     return joined.withColumns(whole).drop(*[f"_{name}_before" for name in columns])

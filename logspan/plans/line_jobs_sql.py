@@ -112,14 +112,14 @@ FROM ({LEVEL_COUNTS_BY_INTERVAL_SQL})"""
 SORT_REPORT_SQL = f"""SELECT row_number() OVER (ORDER BY interval_label, level)::BIGINT AS sort_position, interval_label, level, n
 FROM ({_interval_report('hours', payloads=False)})"""
 
-_SHARD_DAY = "TRY_CAST(regexp_extract(shard, '(?:^|/)app\\.([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$', 1) AS DATE)"
+SHARD_DAY = "TRY_CAST(regexp_extract(shard, '(?:^|/)app\\.([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$', 1) AS DATE)"
 
 DAILY_ERROR_COUNTS_BY_INTERVAL_SQL = f"""WITH {hits_cte(ERRORS)}, {intervals_cte('hours')}, {placed_cte()}
-SELECT {_SHARD_DAY} AS day, p.interval_label, count(*)::BIGINT AS n
-FROM hits h JOIN placed p USING (rid) WHERE {_SHARD_DAY} IS NOT NULL GROUP BY ALL"""
+SELECT {SHARD_DAY} AS day, p.interval_label, count(*)::BIGINT AS n
+FROM hits h JOIN placed p USING (rid) WHERE {SHARD_DAY} IS NOT NULL GROUP BY ALL"""
 
 LEVEL_TOTALS_BY_DAY_SQL = f"""WITH {hits_cte()}
-SELECT {_SHARD_DAY} AS day, level, count(*)::BIGINT AS n FROM hits WHERE {_SHARD_DAY} IS NOT NULL GROUP BY ALL"""
+SELECT {SHARD_DAY} AS day, level, count(*)::BIGINT AS n FROM hits WHERE {SHARD_DAY} IS NOT NULL GROUP BY ALL"""
 
 LEVEL_COUNTS_BY_SOURCE_SQL = f"""WITH {hits_cte()}, c AS (SELECT source, level, count(*)::BIGINT AS n FROM hits GROUP BY ALL)
 SELECT source, level, n, n / sum(n) OVER (PARTITION BY level) AS share FROM c"""
@@ -199,7 +199,7 @@ c AS (SELECT p.interval_label, count(*)::BIGINT AS n, list_sort(flatten(list(hi.
 SELECT row_number() OVER (ORDER BY n DESC, interval_label)::BIGINT AS rank, n, interval_label, instances FROM c"""
 
 PATTERN_DISTRIBUTION_REPORT_SQL = f"""WITH {hits_cte()},
-hi AS (SELECT {_SHARD_DAY} AS day, level, len({_HIT_INSTANCES}) AS k FROM hits)
+hi AS (SELECT {SHARD_DAY} AS day, level, len({_HIT_INSTANCES}) AS k FROM hits)
 SELECT day, level, count(*)::BIGINT AS hits, count(*) FILTER (WHERE k > 0)::BIGINT AS matching, sum(k)::BIGINT AS instances
 FROM hi WHERE day IS NOT NULL GROUP BY day, level"""
 
@@ -217,7 +217,7 @@ SELECT shard, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS lines, max(line_n
 FROM per_line GROUP BY shard"""
 
 LATE_SHARDS_SQL = f"""WITH {tokens_cte()},
-d AS (SELECT shard, (epoch_us(received_at) - (epoch_us({_SHARD_DAY}::TIMESTAMP) + {tod('tokens[1]')} // 1000)) AS delay_us FROM tok)
+d AS (SELECT shard, (epoch_us(received_at) - (epoch_us({SHARD_DAY}::TIMESTAMP) + {tod('tokens[1]')} // 1000)) AS delay_us FROM tok)
 SELECT shard, count(*)::BIGINT AS late_rows, (max(delay_us) // 1000000)::BIGINT AS max_delay_seconds
 FROM d WHERE delay_us > 86400000000 GROUP BY shard"""
 
@@ -234,23 +234,23 @@ FROM log_records GROUP BY run_id, level"""
 LAYOUT = r"(?s)^([^ ]+) \[(.*?)\] (\w+) +(?:([^ ]+) )??- (.*)\z"
 
 
-def _layout(i: int) -> str:
+def layout_field(i: int) -> str:
     return f"CASE WHEN regexp_matches(line, '{LAYOUT}') THEN regexp_extract(line, '{LAYOUT}', {i}) END"
 
 
-PARSE_LOG_LINES_SQL = f"""SELECT shard, line_no, received_at, {tod(_layout(1))} AS tod_ns, {_layout(2)} AS thread, {_layout(3)} AS level,
-       nullif({_layout(4)}, '') AS logger, {_layout(5)} AS message
+PARSE_LOG_LINES_SQL = f"""SELECT shard, line_no, received_at, {tod(layout_field(1))} AS tod_ns, {layout_field(2)} AS thread, {layout_field(3)} AS level,
+       nullif({layout_field(4)}, '') AS logger, {layout_field(5)} AS message
 FROM log_lines"""
 
-LEVEL_COUNTS_BY_FIELD_SQL = f"""SELECT level, count(*)::BIGINT AS n FROM (SELECT {_layout(3)} AS level FROM log_lines)
+LEVEL_COUNTS_BY_FIELD_SQL = f"""SELECT level, count(*)::BIGINT AS n FROM (SELECT {layout_field(3)} AS level FROM log_lines)
 WHERE level IS NOT NULL GROUP BY level"""
 
-MESSAGE_LENGTH_BY_LEVEL_SQL = f"""WITH {hits_cte()}, m AS (SELECT row_number() OVER () AS rid, {_layout(5)} AS message FROM tok)
+MESSAGE_LENGTH_BY_LEVEL_SQL = f"""WITH {hits_cte()}, m AS (SELECT row_number() OVER () AS rid, {layout_field(5)} AS message FROM tok)
 SELECT h.level, max(length(m.message))::BIGINT AS max_len FROM hits h JOIN m USING (rid)
 WHERE m.message IS NOT NULL GROUP BY h.level"""
 
 MULTI_LEVEL_LINES_SQL = f"""WITH {tokens_cte()},
-x AS (SELECT shard, line_no, received_at, {_layout(3)} AS field_level,
+x AS (SELECT shard, line_no, received_at, {layout_field(3)} AS field_level,
              list_sort(list_distinct(list_filter(list_transform(tokens, lambda x: regexp_extract(x, '{LEVELS}', 0)), lambda x: x <> ''))) AS hit_levels
       FROM tok)
 SELECT * FROM x WHERE hit_levels <> CASE WHEN field_level IS NULL THEN []::VARCHAR[] ELSE [field_level] END"""
@@ -266,8 +266,8 @@ SELECT * FROM r WHERE reason IS NOT NULL"""
 
 INGEST_LOG_LINES_SQL = f"""WITH f AS (SELECT shard, line_no, arg_min(line, received_at) AS line, min(received_at) AS received_at
            FROM log_lines GROUP BY shard, line_no),
-p AS (SELECT shard, line_no, {_SHARD_DAY} AS day, {tod(_layout(1))} AS tod_ns, {_layout(2)} AS thread, {_layout(3)} AS level,
-             nullif({_layout(4)}, '') AS logger, {_layout(5)} AS message, received_at FROM f)
+p AS (SELECT shard, line_no, {SHARD_DAY} AS day, {tod(layout_field(1))} AS tod_ns, {layout_field(2)} AS thread, {layout_field(3)} AS level,
+             nullif({layout_field(4)}, '') AS logger, {layout_field(5)} AS message, received_at FROM f)
 SELECT * FROM p WHERE level IS NOT NULL AND tod_ns IS NOT NULL AND day IS NOT NULL"""
 
 STREAM_INTERVAL_LEVEL_COUNTS_SQL = _interval_report("seconds", payloads=False)

@@ -40,6 +40,22 @@ REPORT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+SAVED_REPORTS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("report_name", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
+SAVED_REPORT_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 INTERVAL_SETS_SCHEMA = T.StructType(
     [
         T.StructField("interval_id", T.LongType()),
@@ -92,6 +108,8 @@ SCHEMAS = {
     "log_lines": LOG_LINES_SCHEMA,
     "log_records": LOG_RECORDS_SCHEMA,
     "report_lines": REPORT_LINES_SCHEMA,
+    "saved_reports": SAVED_REPORTS_SCHEMA,
+    "saved_report_rows": SAVED_REPORT_ROWS_SCHEMA,
     "interval_sets": INTERVAL_SETS_SCHEMA,
     "report_settings": REPORT_SETTINGS_SCHEMA,
     "generator_runs": GENERATOR_RUNS_SCHEMA,

@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("log_lines", "log_records", "report_lines", "interval_sets", "report_settings", "generator_runs", "level_ranges")
+TABLES = (
+    "log_lines", "log_records", "report_lines", "saved_reports", "saved_report_rows",
+    "interval_sets", "report_settings", "generator_runs", "level_ranges",
+)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
