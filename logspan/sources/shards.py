@@ -9,12 +9,14 @@ range partitions of the ordered lines (a hot day spreads over many partitions):
 1. Every partition lists how its first day's slice may go on, depending on the
    bytes already held by the open file when the slice begins.  Only the position
    of the slice's first new file depends on that carry; from each possible first
-   position the rest is fixed.  Neighbouring positions with the same outcome (files
-   started, bytes held at the end) are one row.  Later days inside the partition
+   position the rest is fixed.  Only positions that can start a file are tried: each
+   file is over ``max_bytes`` by less than the day's longest line, so the k-th one starts
+   within k such lines of ``k * max_bytes``.  Neighbouring positions with the same outcome
+   (files started, bytes held at the end) are one row.  Later days inside the partition
    start fresh.
 2. One task streams over these rows in partition order and picks the one that
-   applies, which gives each partition its carry and first file number.  Only these
-   two numbers per partition reach the driver.
+   applies, which gives each partition its carry and first file number.  The driver
+   sees only these, and the bytes and longest line of every day in a partition.
 3. Every partition numbers its lines from that carry.
 
 Steps 1 and 3 jump from file start to file start by binary search on cumulated
@@ -24,6 +26,7 @@ bytes.  The ordered lines are checkpointed once, so both see the same partitions
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -54,15 +57,15 @@ class OpenFile(NamedTuple):
     held: int
 
 
-def _outcomes(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every line that may start a slice's first new file: its offset, the files started from it on, and the bytes held at the end.
+def _outcomes(sizes: np.ndarray, max_bytes: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """If the lines ``at`` start a slice's first new file: their offset, the files started from there on, and the bytes held at the end.
 
     Of neighbouring lines with the same outcome only the last is given.
     """
     starts = np.cumsum(sizes) - sizes
-    at = np.arange(min(len(sizes), np.count_nonzero(starts <= max_bytes) + 1))
+    first = starts[at]
     files, held = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-    going = np.arange(len(at))
+    going, at = np.arange(len(at)), at.copy()
     while len(going):
         files[going] += 1
         following = np.searchsorted(starts, starts[at[going]] + max_bytes)
@@ -71,21 +74,33 @@ def _outcomes(sizes: np.ndarray, max_bytes: int) -> tuple[np.ndarray, np.ndarray
         going = going[~ended]
         at[going] = following[~ended]
     last = np.flatnonzero(np.append((files[1:] != files[:-1]) | (held[1:] != held[:-1]), True))
-    return starts[last], files[last], held[last]
+    return first[last], files[last], held[last]
 
 
-def _list_outcomes(max_bytes: int):
+def _may_start(sizes: np.ndarray, max_bytes: int, before: int, longest: int) -> np.ndarray:
+    """The lines that can start a slice's first new file, ``before`` bytes into a day whose longest line is ``longest``."""
+    starts = np.cumsum(sizes) - sizes
+    starts = starts[: np.count_nonzero(starts <= max_bytes) + 1] + before
+    possible = (starts == 0) | (starts < starts // max_bytes * (max_bytes + longest))
+    possible[-1] = True  # so that every slice has an outcome; one that is never reached does no harm
+    return np.flatnonzero(possible)
+
+
+def _list_outcomes(max_bytes: int, places: dict[int, tuple[int, int]]):
+    """``places`` gives the bytes of its first day before each partition, and the day's longest line."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
             return
+        part = TaskContext.get().partitionId()
         dates, sizes = (np.concatenate([f[c].to_numpy(np.int64) for f in frames]) for c in ("_date", "_bytes"))
         first = sizes[dates == dates[0]]
-        start, files, held = _outcomes(first, max_bytes)
-        _, last_files, last_held = _outcomes(sizes[dates == dates[-1]], max_bytes)
+        start, files, held = _outcomes(first, max_bytes, _may_start(first, max_bytes, *places[part]))
+        _, last_files, last_held = _outcomes(sizes[dates == dates[-1]], max_bytes, np.zeros(1, np.int64))
         yield pd.DataFrame(
             {
-                "part": TaskContext.get().partitionId(),
+                "part": part,
                 "first_date": dates[0],
                 "last_date": dates[-1],
                 "first_total": first.sum(),
@@ -100,6 +115,20 @@ def _list_outcomes(max_bytes: int):
     return run
 
 
+def _places(ordered: DataFrame, max_bytes: int, open_file: OpenFile | None) -> dict[int, tuple[int, int]]:
+    """For every partition: the bytes of its first day before it, counted from the start of ``open_file``, and the day's longest line."""
+    slices = ordered.groupBy(F.spark_partition_id().alias("part"), "_date").agg(F.sum("_bytes").alias("bytes"), F.max("_bytes").alias("longest"))
+    before, longest, first = Counter(), Counter(), {}
+    if open_file:
+        before[open_file.date] = open_file.held
+        longest[open_file.date] = open_file.held - max_bytes + 1  # if it is full, by less than its last line
+    for part, date, size, widest in sorted(map(tuple, slices.collect())):
+        first.setdefault(part, (date, before[date]))
+        before[date] += size
+        longest[date] = max(longest[date], widest)
+    return {part: (offset, longest[date]) for part, (date, offset) in first.items()}
+
+
 def _chain(max_bytes: int, open_file: OpenFile | None):
     """Goes over all outcomes in order of partition and start; yields each partition's open file."""
 
@@ -180,7 +209,7 @@ def assign_shards(
     parts = max(spark.sparkContext.defaultParallelism, sized.rdd.getNumPartitions())
     ordered = sized.repartitionByRange(parts, day_col, *order_cols).sortWithinPartitions(day_col, *order_cols)
     ordered = ordered.checkpoint(eager=True)
-    outcomes = ordered.select("_date", "_bytes").mapInPandas(_list_outcomes(max_bytes), _OUTCOMES)
+    outcomes = ordered.select("_date", "_bytes").mapInPandas(_list_outcomes(max_bytes, _places(ordered, max_bytes, open_file)), _OUTCOMES)
     in_order = outcomes.repartition(1).sortWithinPartitions("part", "start")
     carries = in_order.mapInPandas(_chain(max_bytes, open_file), "part int, shard_no long, held long").collect()
     schema = T.StructType([*lines.schema.fields, T.StructField("shard_no", T.IntegerType())])

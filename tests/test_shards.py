@@ -3,10 +3,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logspan.sources.shards import assign_shards, write_shards
+from logspan.sources.shards import _may_start, _outcomes, assign_shards, write_shards
 from logspan.streaming import generator_stream
 from logspan.workspace import fresh_dir
 
@@ -23,7 +24,7 @@ def sequential(rows, max_bytes):
     return out
 
 
-@pytest.mark.parametrize("max_bytes,parts", [(50, 1), (50, 7), (333, 5), (1, 3), (10_000, 4), (10_000_000, 6)])
+@pytest.mark.parametrize("max_bytes,parts", [(50, 1), (50, 7), (333, 5), (2000, 9), (30_000, 9), (1, 3), (10_000, 4), (10_000_000, 6)])
 def test_parallel_numbering_matches_sequential(spark, max_bytes, parts):
     rnd = random.Random(max_bytes * 31 + parts)
     # Made-up lines: one hot day holding most rows, a few small days, some non-ASCII text.
@@ -38,6 +39,12 @@ def test_parallel_numbering_matches_sequential(spark, max_bytes, parts):
     assert got == want
 
 
+def test_few_lines_can_start_a_large_file():
+    sizes = np.random.default_rng(1).integers(20, 200, 1_000_000)
+    for max_bytes, before, most in ((128_000_000, 0, 2), (128_000_000, 127_000_000, 5), (1_000_000, 0, 12_000), (128_000_000, 10_000_000_000, 200)):
+        assert len(_outcomes(sizes, max_bytes, _may_start(sizes, max_bytes, before, 200))[0]) <= most
+
+
 def test_written_files_hold_the_lines_in_order(spark):
     rows = [(i, f"made-up line {i} " + "y" * (i % 37)) for i in range(500)]
     df = spark.createDataFrame(rows, "rid long, line string").withColumn("day", F.lit("2024-03-05").cast("date"))
