@@ -325,16 +325,19 @@ def saved_report_ranking(spark: SparkSession, tables_dir: str, out_dir: str | No
 def sink_report(
     spark: SparkSession, tables_dir: str, set_name: str = "seconds", separator: str = ",", out_dir: str | None = None
 ) -> DataFrame:
-    """Write the per-interval report as one quoted delimited file and return it read back."""
-    from logspan.sources.reports import read_report, write_report
+    """Write the per-interval report as one quoted delimited file and return it read back.
+
+    The report replaces an earlier one in ``out_dir``.
+    """
+    from logspan.sources.reports import current_report, replace_report
     from logspan.workspace import fresh_dir
 
     out_dir = out_dir or fresh_dir(spark, "report-file")
     ivs = _set(spark, tables_dir, set_name)
     report = rp.level_counts_by_interval(_lines(spark, tables_dir), ivs)
-    write_report(report, out_dir, ["interval_label", "level"], separator)
+    replace_report(report, out_dir, ["interval_label", "level"], separator)
     schema = "interval_label string, level string, n long, payloads_text string"
-    return read_report(spark, out_dir, schema, separator)
+    return current_report(spark, out_dir, schema, separator)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

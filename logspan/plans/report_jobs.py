@@ -54,7 +54,13 @@ def load_settings(spark: SparkSession, tables_dir: str, report_name: str) -> Rep
     rows = read_table(spark, tables_dir, "report_settings").where(F.col("report_name") == report_name).collect()
     if not rows:
         raise ReportSettingsError(f"no report named {report_name!r} in report_settings")
-    return settings_from_row(rows[0].asDict())
+    settings = settings_from_row(rows[0].asDict())
+    for name in ("level_regex", "line_delimiter", "pattern"):
+        try:
+            spark.sparkContext._jvm.java.util.regex.Pattern.compile(getattr(settings, name) or "")
+        except PySparkException as err:
+            raise ReportSettingsError(f"report {report_name!r} has a {name} that cannot be read: {err}") from err
+    return settings
 
 
 def settings_from_row(row: dict) -> ReportSettings:

@@ -14,12 +14,13 @@ one before left open, so a shard holds one part per batch that wrote to it.
 
 from __future__ import annotations
 
+import json
 import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from logspan.operators import generator as g
 from logspan.sources.shards import OpenFile, assign_shards, write_shards
@@ -86,7 +87,7 @@ def run_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str,
     try:
         while query.isActive:
             if run.max_count > 0:
-                if _written(spark, out_dir) >= run.max_count:
+                if _released(query) >= run.max_count:
                     break
             elif time.time() >= deadline:
                 break
@@ -96,8 +97,7 @@ def run_generator_stream(spark: SparkSession, run: g.RunSettings, out_dir: str,
     return spark.read.parquet(f"{out_dir}/records").drop("batch")
 
 
-def _written(spark: SparkSession, out_dir: str) -> int:
-    try:
-        return spark.read.parquet(f"{out_dir}/records").count()
-    except AnalysisException:
-        return 0
+def _released(query: StreamingQuery) -> int:
+    """How many ids the completed batches cover, as the stream itself reports."""
+    progress = query.lastProgress
+    return json.loads(progress.json)["sources"][0]["endOffset"]["offset"] if progress else 0

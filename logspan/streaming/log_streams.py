@@ -2,7 +2,8 @@
 
 Each job takes a streaming DataFrame of received lines (the log_lines columns),
 keeps its totals in Spark's state store, and publishes the full current result
-after every micro-batch by replacing a small Parquet table.  Progress and state
+after every micro-batch as a new version of a small Parquet table, so a reader always
+finds a whole one.  Progress and state
 live in the checkpoint folder, so a stopped job restarted on the same folders
 neither repeats nor skips lines.  Intervals are clock times without a date, so
 no line is ever too late and no watermark is needed.
@@ -19,16 +20,21 @@ from logspan.operators import intervals as iv
 from logspan.operators import reports as rp
 from logspan.operators.lines import explode_levels, line_parts
 from logspan.plans.ingest_jobs import ingest_batch
+from logspan.workspace import latest_version
 
 
 def _publish(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The complete result is small (one row per group); replacing it is idempotent on retry.
-        batch.repartition(1).write.mode("overwrite").parquet(folder)
+        _write_version(batch, folder, batch_id)
 
     return write
 
 
+def _write_version(result: DataFrame, folder: str, batch_id: int) -> None:
+    """Keep the result of a batch, one row per group; a batch that is repeated replaces only its own version."""
+    result.repartition(1).write.mode("overwrite").parquet(f"{folder}/version={batch_id}")
+
+
 def _start(result: DataFrame, mode: str, sink, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
     writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.queryName(name)
@@ -38,7 +44,7 @@ def _start(result: DataFrame, mode: str, sink, checkpoint_dir: str, name: str, a
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The latest result a running report published."""
-    return spark.read.parquet(folder)
+    return spark.read.parquet(f"{folder}/version={latest_version(spark, folder)}")
 
 
 def stream_level_counts(
@@ -87,7 +93,7 @@ def stream_error_ranking(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranked = rp.rank_by_count(batch).select("rank", "n", "interval_label")
-        ranked.repartition(1).write.mode("overwrite").parquet(result_dir)
+        _write_version(ranked, result_dir, batch_id)
 
     return _start(counts, "complete", publish, checkpoint_dir, "error_ranking", available_now)
 

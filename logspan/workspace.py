@@ -37,3 +37,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def latest_version(spark: SparkSession, folder: str, complete: bool = True) -> int | None:
+    """The highest N of the sub-folders ``version=N`` of ``folder``; by default only of those that were written to the end."""
+    if not path_exists(spark, folder):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in found]
+    versions = sorted((int(name[8:]) for name in names if name.startswith("version=") and name[8:].isdigit()), reverse=True)
+    return next((v for v in versions if not complete or path_exists(spark, f"{folder}/version={v}/_SUCCESS")), None)

@@ -102,3 +102,20 @@ def test_regex_delimiter_report(spark, request, which):
     ivs = iv.load_interval_set(read_table(spark, tables_dir, "interval_sets"), "hours")
     df = rp.error_counts_by_interval(read_table(spark, tables_dir, "log_lines"), ivs, delimiter=" +")
     assert_same(df, duck(tables_dir), _regex_delimiter_report("hours"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_estimates_are_close(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    lengths = {}
+    for level, payload in duck(tables_dir).execute(f"WITH {sql.hits_cte()} SELECT level, payload FROM hits WHERE payload IS NOT NULL").fetchall():
+        lengths.setdefault(level, []).append(payload)
+    for level, estimate in lj.approx_distinct_payloads_by_level(spark, tables_dir).collect():
+        assert estimate == pytest.approx(len(set(lengths[level])), rel=0.05, abs=1)
+    quantiles = {r["level"]: tuple(r)[1:] for r in lj.approx_payload_length_quantiles(spark, tables_dir).collect()}
+    assert quantiles.keys() == lengths.keys()
+    for level, found in quantiles.items():
+        in_order = sorted(map(len, lengths[level]))
+        for share, value in zip((0.5, 0.9, 0.99), found, strict=True):
+            below, up_to = (sum(f(n) for n in in_order) / len(in_order) for f in (lambda n: n < value, lambda n: n <= value))
+            assert below - 0.001 <= share <= up_to + 0.001

@@ -11,7 +11,7 @@ from logspan.operators import reports as rp
 from logspan.plans import generator_jobs as gj
 
 # A line in the long layout, made up for the test, with a message of 20 random characters.
-LINE = "11:44:27.618 [worker-3] INFO  shop.orders.Intake - q7(Zt!m2^Lw/9sBe=x0R"
+LINE = "08:20:13.618 [worker-3] INFO  shop.orders.Intake - q7(Zt!m2^Lw/9sBe=x0R"
 
 
 def _set(spark, rows):
@@ -22,8 +22,8 @@ def _set(spark, rows):
     return iv.load_interval_set(df, "s")
 
 
-SECONDS = [(1, "11:44:27", "11:44:27.999"), (2, "11:44:28", "11:44:28.999"), (3, "11:44:29", "11:44:29.999")]
-ERROR_SPANS = [(1, "11:44:25", "11:44:45.999"), (2, "11:44:46", "11:45:11.999"), (3, "11:45:12", "11:45:37.999")]
+SECONDS = [(1, "08:20:13", "08:20:14"), (2, "08:20:14", "08:20:15.5"), (3, "08:20:17", "08:20:18")]
+ERROR_SPANS = [(1, "08:20", "08:25"), (2, "08:25", "08:30"), (3, "08:30", "09:00")]
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +34,14 @@ def one_line(spark):
 def test_interval_report_key(spark, one_line):
     got = rp.level_counts_by_interval(one_line, _set(spark, SECONDS)).collect()
     assert [(r["interval_label"] + " - " + r["level"], r["payloads"]) for r in got] == [
-        ("11:44:27 - 11:44:27.999 - INFO", ["q7(Zt!m2^Lw/9sBe=x0R"])
+        ("08:20:13 - 08:20:14 - INFO", ["q7(Zt!m2^Lw/9sBe=x0R"])
     ]
 
 
 def test_error_report_key(spark):
     line = spark.createDataFrame([(LINE.replace("INFO ", "ERROR"),)], "line string")
     got = rp.error_counts_by_interval(line, _set(spark, ERROR_SPANS)).collect()
-    assert [(r["interval_label"], r["payloads"]) for r in got] == [("11:44:25 - 11:44:45.999", ["q7(Zt!m2^Lw/9sBe=x0R"])]
+    assert [(r["interval_label"], r["payloads"]) for r in got] == [("08:20 - 08:25", ["q7(Zt!m2^Lw/9sBe=x0R"])]
 
 
 def test_level_total_and_length(one_line):
@@ -52,11 +52,11 @@ def test_level_total_and_length(one_line):
 def test_interval_membership(spark):
     ivs = _set(spark, SECONDS)
     assert len(ivs.local) == 3
-    t = spark.createDataFrame([("11:44:28.507",), ("11:44:33.250",)], "tok string")
+    t = spark.createDataFrame([("08:20:14.507",), ("08:20:16.250",)], "tok string")
     from logspan.functions.times import parse_time_of_day
 
     placed = iv.assign(t.withColumn("tod_ns", parse_time_of_day("tok")), ivs).collect()
-    assert [(r["tok"], r["ordinal"]) for r in placed] == [("11:44:28.507", 2)]
+    assert [(r["tok"], r["ordinal"]) for r in placed] == [("08:20:14.507", 2)]
 
 
 def test_generator_strings(spark, sf001):
