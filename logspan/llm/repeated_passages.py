@@ -5,9 +5,11 @@ identifier, the bytes it covers go.
 
 1. **Anchors.** In every 50-byte string, the 16-byte string with the smallest hash
    is its anchor.  Equal strings have equal anchors, and only about one position in
-   18 is an anchor, so comparing anchors finds where texts may repeat each other.
-2. **Shards.** The surroundings of anchors that several documents have are dealt to
-   shards by anchor, so all copies of a string meet in one shard.
+   18 is an anchor.  Every 50-byte string also holds the 33 bytes from its anchor on, or
+   the 33 bytes that end with it.  Hashes of these, packed to some 3 bytes each, are
+   compared across documents, which finds where texts may repeat each other.
+2. **Shards.** The surroundings of anchors whose 33 bytes several documents have are dealt
+   to shards by anchor, so all copies of a string meet in one shard.
 3. **Suffix arrays.** Each shard sorts the suffixes of its surroundings by prefix
    doubling, refining only groups that are still tied (Larsson and Sadakane).  The
    ranks of each round also tell how long neighbours' common prefix is, which
@@ -18,6 +20,11 @@ identifier, the bytes it covers go.
    spans that a document loses are sorted, and one sweep joins them to maximal runs.
 
 Documents with equal texts are judged once, as the smallest of them.
+
+What documents share reaches the tasks as a bitmap, which grows with the texts up to
+128 MB.  From about 50 GB of texts on it fills up and lets surroundings through that
+nothing repeats.  That moves more bytes, up to four times those of the texts, but changes
+no result.
 """
 
 from __future__ import annotations
@@ -25,6 +32,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +40,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logspan.llm.bitmaps import bitmap, may_hold, with_ids
+from logspan.llm.bitmaps import with_ids
 from logspan.llm.storage import materialise
 from logspan.llm.text_blocks import mix, text_blocks
 
@@ -41,7 +49,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LENGTH = 50
 ANCHOR = 16
 REACH = LENGTH - ANCHOR  # how far before a string's end its anchor may start
-DOCS_PER_SHARD = 250
+SIDE = REACH // 2  # bytes that a string has at least on one side of its anchor
+BYTES_PER_SHARD = 1 << 19
+KEY_BITS = 40
+KEYS_PER_BUCKET = 1 << 21
+MOST_BITS = 30  # of the bitmap's length, as a power of two
 BLOCK_BYTES = 1 << 16  # what is made of a block stays in a core's cache
 SENT_BYTES = 1 << 22  # surroundings that a task holds before it sends them on
 
@@ -85,6 +97,84 @@ def anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return first[change], last, place[change], hashes[place[change]]
 
 
+def side_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every anchor: the hash of the 33 bytes from it on and whether a string holds them, and the same for those that end with it."""
+    eight = eight_bytes(data)
+
+    def hashes(at: np.ndarray, start: int) -> np.ndarray:
+        out = np.full(len(at), start, np.uint64)
+        for step in (0, 8, 16, 24, ANCHOR + SIDE - 8):
+            out = mix(out + eight[at + step])
+        return out
+
+    after, before = last >= place - SIDE, first <= place - SIDE
+    found = []
+    for there, at, start in ((after, place, 1), (before, place - SIDE, 2)):
+        out = np.zeros(len(place), np.uint64)
+        out[there] = hashes(at[there], start)
+        found += [out, there]
+    return tuple(found)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Rising keys of 40 bits as differences, byte by byte, which leaves mostly zeros in the upper ones."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
+    return steps[:, : KEY_BITS // 8].T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(KEY_BITS // 8, -1)
+    steps = np.zeros((parts.shape[1], 8), np.uint8)
+    steps[:, : KEY_BITS // 8] = parts.T
+    return np.cumsum(steps.view("<u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
+def _shared_sides(docs: DataFrame, n_bytes: int) -> np.ndarray:
+    """A bitmap over the leading bits of side hashes, with those set that several rows of ``docs (text)`` have."""
+    expected = max(1, n_bytes // 9)
+    buckets = (expected // KEYS_PER_BUCKET).bit_length()
+    bits = max(buckets + 3, min(MOST_BITS, expected.bit_length() + 2))
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = [np.zeros(0, np.uint64)]
+            for block in text_blocks(batch.column(0), BLOCK_BYTES):
+                first, last, place, _ = anchors(block.data, block.starts)
+                row = (block.first + np.searchsorted(block.starts, first, "right") - 1).astype(np.uint64)
+                after, has_after, before, has_before = side_hashes(block.data, first, last, place)
+                for hashes, there in ((after, has_after), (before, has_before)):
+                    seen.append(hashes[there] >> np.uint64(64 - KEY_BITS) << np.uint64(64 - KEY_BITS) | row[there])
+            keys = np.unique(np.concatenate(seen)) >> np.uint64(64 - KEY_BITS)  # one entry per key and row
+            new = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << KEY_BITS)))
+            often = np.diff(np.append(new, len(keys))) > 1
+            keys = keys[new]
+            bounds = np.searchsorted(keys, np.arange((1 << buckets) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - buckets))
+            rows = [(i, pack_keys(keys[a:b]), pack_keys(keys[a:b][often[a:b]])) for i, (a, b) in enumerate(pairwise(bounds.tolist())) if a < b]
+            if rows:
+                bucket, every, repeated = zip(*rows, strict=True)
+                columns = [pa.array(bucket, pa.int64()), pa.array(every, pa.binary()), pa.array(repeated, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "often"])
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        keys, often = (np.concatenate([unpack_keys(x) for x in table[c].to_pylist()]) for c in ("keys", "often"))
+        keys.sort()
+        shared = np.concatenate((often, keys[1:][keys[1:] == keys[:-1]]))
+        flags = np.zeros(1 << (bits - buckets), bool)
+        flags[(shared >> np.uint64(KEY_BITS - bits)).astype(np.int64) & (len(flags) - 1)] = True
+        return pa.table({"bucket": [key[0].as_py()], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
+
+    found = docs.select("text").mapInArrow(marks, "bucket long, keys binary, often binary")
+    out = np.zeros((1 << buckets, 1 << (bits - buckets - 3)), np.uint8)
+    for part in found.groupBy("bucket").applyInArrow(compare, "bucket long, bits binary").toLocalIterator():
+        out[part["bucket"]] = np.frombuffer(part["bits"], np.uint8)
+    return out.ravel()
+
+
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = (hashes >> np.uint64(65 - (8 * len(bits)).bit_length())).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+
+
 def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order by the first 32 bytes, and every suffix's rank in it; ties share a rank.
 
@@ -124,32 +214,26 @@ def first_owners(data: np.ndarray, firsts: np.ndarray, counts: np.ndarray, owner
     return lowest
 
 
-def _lost_spans(docs: DataFrame) -> DataFrame:
-    """For ``docs (id, text, version)``: ranges of starts of strings that a smaller document has.
+def _lost_spans(docs: DataFrame, n_bytes: int) -> DataFrame:
+    """For ``docs (id, text, version)`` of ``n_bytes`` in all: ranges of starts of strings that a smaller document has.
 
     A start has the text's version in its upper 32 bits, which keeps texts of one identifier apart.
     """
-
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                first, _, _, hashes = anchors(block.data, block.starts)
-                owner = ids[block.first + np.searchsorted(block.starts, first, "right") - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(mix(hashes).view(np.int64) & ((1 << 30) - 1)), pa.array(owner)], names=["anchor", "id"])
-
-    seen = docs.select("id", "text").mapInArrow(marks, "anchor long, id long").groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    bits = bitmap(seen.where("low < high"), "anchor")
-    shards = max(1, docs.count() // DOCS_PER_SHARD)
+    bits = _shared_sides(docs, n_bytes)
+    shards = max(1, n_bytes // BYTES_PER_SHARD)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             owners, starts, anchor_hashes, pieces, size = [], [], [], [], 0
             for block in text_blocks(batch.column(1), BLOCK_BYTES):
-                first, last, _, hashes = anchors(block.data, block.starts)
+                first, last, place, hashes = anchors(block.data, block.starts)
                 hashes = mix(hashes)
-                shared = may_hold(bits, hashes & np.uint64((1 << 30) - 1))
+                after, has_after, before, has_before = side_hashes(block.data, first, last, place)
+                after, before = has_after & _is_set(bits, after), has_before & _is_set(bits, before)
+                first = np.where(before, first, np.maximum(first, place - SIDE))
+                last = np.where(after, last, np.minimum(last, place - SIDE))
+                shared = after | before
                 first, last = first[shared], last[shared]
                 document = np.searchsorted(block.starts, first, "right") - 1
                 raw = block.data.tobytes()
@@ -225,7 +309,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     lowest = digests.where("id is not null").groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     copies = materialise(digests.join(lowest.where("low < high"), "digest").where(f"id > low and n >= {LENGTH}").select("id", "version").distinct(), "text-copies")
     first_seen = docs.where("id is not null").join(copies, ["id", "version"], "left_anti")
-    spans = materialise(_lost_spans(first_seen), "repeated-spans")
+    n_bytes = digests.agg(F.sum("n")).first()[0] or 0
+    spans = materialise(_lost_spans(first_seen, n_bytes), "repeated-spans")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.lit(-1).cast("long").alias("last")))
     offsets = F.struct(*[F.col(c).bitwiseAND(F.lit((1 << 32) - 1)).alias(c) for c in ("first", "last")])
     lost = spans.groupBy("id", F.shiftright("first", 32).alias("version")).agg(F.collect_list(offsets).alias("spans"))
