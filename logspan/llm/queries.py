@@ -97,7 +97,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents have."""
-    return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents"), with_kept=False)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

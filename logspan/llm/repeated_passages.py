@@ -53,6 +53,7 @@ SIDE = REACH // 2  # bytes that a string has at least on one side of its anchor
 BYTES_PER_SHARD = 1 << 19
 KEY_BITS = 40
 KEYS_PER_BUCKET = 1 << 21
+KEYS_SENT = 1 << 19  # that a task holds before it sends them on
 MOST_BITS = 30  # of the bitmap's length, as a power of two
 BLOCK_BYTES = 1 << 16  # what is made of a block stays in a core's cache
 SENT_BYTES = 1 << 22  # surroundings that a task holds before it sends them on
@@ -137,23 +138,30 @@ def _shared_sides(docs: DataFrame, n_bytes: int) -> np.ndarray:
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [np.zeros(0, np.uint64)]
+            seen, size = [], 0
             for block in text_blocks(batch.column(0), BLOCK_BYTES):
                 first, last, place, _ = anchors(block.data, block.starts)
                 row = (block.first + np.searchsorted(block.starts, first, "right") - 1).astype(np.uint64)
                 after, has_after, before, has_before = side_hashes(block.data, first, last, place)
                 for hashes, there in ((after, has_after), (before, has_before)):
                     seen.append(hashes[there] >> np.uint64(64 - KEY_BITS) << np.uint64(64 - KEY_BITS) | row[there])
-            keys = np.unique(np.concatenate(seen)) >> np.uint64(64 - KEY_BITS)  # one entry per key and row
-            new = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << KEY_BITS)))
-            often = np.diff(np.append(new, len(keys))) > 1
-            keys = keys[new]
-            bounds = np.searchsorted(keys, np.arange((1 << buckets) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - buckets))
-            rows = [(i, pack_keys(keys[a:b]), pack_keys(keys[a:b][often[a:b]])) for i, (a, b) in enumerate(pairwise(bounds.tolist())) if a < b]
-            if rows:
-                bucket, every, repeated = zip(*rows, strict=True)
-                columns = [pa.array(bucket, pa.int64()), pa.array(every, pa.binary()), pa.array(repeated, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "often"])
+                    size += len(seen[-1])
+                if size > KEYS_SENT:
+                    yield bucketed(np.concatenate(seen))
+                    seen, size = [], 0
+            if size:
+                yield bucketed(np.concatenate(seen))
+
+    def bucketed(seen: np.ndarray) -> pa.RecordBatch:
+        """Keys of several rows of texts, each once, and those that more than one of the rows has."""
+        keys = np.unique(seen) >> np.uint64(64 - KEY_BITS)
+        new = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << KEY_BITS)))
+        often = np.diff(np.append(new, len(keys))) > 1
+        keys = keys[new]
+        bounds = np.searchsorted(keys, np.arange((1 << buckets) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - buckets))
+        rows = [(i, pack_keys(keys[a:b]), pack_keys(keys[a:b][often[a:b]])) for i, (a, b) in enumerate(pairwise(bounds.tolist())) if a < b]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["bucket", "keys", "often"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         keys, often = (np.concatenate([unpack_keys(x) for x in table[c].to_pylist()]) for c in ("keys", "often"))
@@ -295,8 +303,8 @@ def remaining(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join([*out, text[end:]]), runs
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, n_bytes, n_removed, n_spans, kept_sha256 and the kept bytes for every row of ``docs``.
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_kept: bool = True) -> DataFrame:
+    """``id_col``, n_bytes, n_removed, n_spans, kept_sha256 and, if ``with_kept``, the kept bytes for every row of ``docs``.
 
     Texts are UTF-8 bytes, NULL is empty, and no string crosses from one document
     to the next.  Rows with a NULL identifier are returned whole and take no part.
@@ -318,18 +326,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                raw = text.encode()
-                found = [(s["first"], s["last"] if s["last"] >= 0 else len(raw) - LENGTH) for s in found or []]
-                kept, runs = remaining(raw, found)
-                rows.append((len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                rows = []
+                for text, found in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
+                    raw = text.encode()
+                    found = [(s["first"], s["last"] if s["last"] >= 0 else len(raw) - LENGTH) for s in found or []]
+                    kept, runs = remaining(raw, found)
+                    rows.append((len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest(), *([kept] if with_kept else [])))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
 
     empty = F.lit(None).cast("array<struct<first:long,last:long>>").alias("spans")
     touched = with_ids(docs, lost).join(lost, ["id", "version"], "left").select("id", "text", "spans")
     rows = touched.union(with_ids(docs, lost, keep=False).select("id", "text", empty))
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (", kept binary" if with_kept else "")
+    names = [field.split()[0] for field in schema.split(", ")]
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
