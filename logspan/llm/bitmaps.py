@@ -12,7 +12,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logspan.llm.text_blocks import mix
@@ -44,14 +44,31 @@ def _scrambled(ids: pd.Series) -> np.ndarray:
     return mix(ids.to_numpy(np.int64).view(np.uint64))
 
 
+def id_bitmap(wanted: DataFrame) -> np.ndarray:
+    """A bitmap of ``wanted[id]``, to test with ``may_be_id``; NULL counts as 0."""
+    scramble = F.pandas_udf(lambda ids: pd.Series(_scrambled(ids).view(np.int64)), "long")
+    return bitmap(wanted.select(scramble(_filled()).alias("number")), "number")
+
+
+def may_be_id(bits: np.ndarray, ids: pd.Series) -> np.ndarray:
+    """False where an id is certainly not in the set."""
+    return may_hold(bits, _scrambled(ids))
+
+
+def _filled() -> Column:
+    """``id`` without NULL, before pandas would turn the other ids into floats, which round large ones."""
+    return F.coalesce("id", F.lit(0).cast("long"))
+
+
 def with_ids(docs: DataFrame, wanted: DataFrame, keep: bool = True) -> DataFrame:
     """Rows of ``docs`` whose ``id`` may be in ``wanted``; with ``keep=False``, those whose id certainly is not.
 
-    The two calls split ``docs`` without loss.  NULL counts as 0, and is filled in
-    before pandas would turn the other ids into floats, which round large ones.
+    The two calls split ``docs`` without loss.  NULL counts as 0.
     """
-    filled = F.coalesce("id", F.lit(0).cast("long"))
-    scramble = F.pandas_udf(lambda ids: pd.Series(_scrambled(ids).view(np.int64)), "long")
-    bits = bitmap(wanted.select(scramble(filled).alias("number")), "number")
-    test = F.pandas_udf(lambda ids: pd.Series(may_hold(bits, _scrambled(ids)) == keep), "boolean")
-    return docs.where(test(filled))
+    return where_ids(docs, id_bitmap(wanted), keep)
+
+
+def where_ids(docs: DataFrame, bits: np.ndarray, keep: bool = True) -> DataFrame:
+    """As ``with_ids``, by an ``id_bitmap``."""
+    test = F.pandas_udf(lambda ids: pd.Series(may_be_id(bits, ids) == keep), "boolean")
+    return docs.where(test(_filled()))

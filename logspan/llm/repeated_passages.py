@@ -40,7 +40,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logspan.llm.bitmaps import with_ids
+from logspan.llm.bitmaps import id_bitmap, may_be_id, where_ids
 from logspan.llm.storage import materialise
 from logspan.llm.text_blocks import mix, text_blocks
 
@@ -338,9 +338,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=False)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
 
-    empty = F.lit(None).cast("array<struct<first:long,last:long>>").alias("spans")
-    touched = with_ids(docs, lost).join(lost, ["id", "version"], "left").select("id", "text", "spans")
-    rows = touched.union(with_ids(docs, lost, keep=False).select("id", "text", empty))
+    bits = id_bitmap(lost)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents that lose nothing are described where they are read."""
+        for batch in batches:
+            whole = batch.filter(pa.array(~may_be_id(bits, batch.column(0).fill_null(0).to_pandas())))
+            yield from cut([pa.RecordBatch.from_arrays([*whole.columns, pa.nulls(len(whole))], names=["id", "text", "spans"])])
+
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (", kept binary" if with_kept else "")
     names = [field.split()[0] for field in schema.split(", ")]
-    return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    touched = where_ids(docs, bits).join(lost, ["id", "version"], "left").select("id", "text", "spans")
+    return touched.mapInArrow(cut, schema).union(docs.select("id", "text").mapInArrow(pass_on, schema)).withColumnRenamed("id", id_col)
