@@ -11,8 +11,8 @@ from logspan.llm.storage import materialise
 def _nearest(pairs: DataFrame) -> DataFrame:
     """Every edge with the smallest neighbour of its ``u``, or ``u`` itself if that is smaller.
 
-    The minimum is aggregated first and joined back, so the neighbours of a node
-    with very many of them stay spread over tasks.
+    The minimum is aggregated first and joined back.  The neighbours of a node with very
+    many of them meet in one partition of that join, which Spark splits if it is large.
     """
     lowest = pairs.groupBy("u").agg(F.min("v").alias("low"))
     return pairs.join(lowest, "u").withColumn("low", F.least("u", "low"))
@@ -29,9 +29,14 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     Each round links the larger neighbours of every node to its smallest one, then
     the smaller ones, which turns each component into a star in a number of rounds
     that grows with the logarithm of its size.  Each round is written to shared
-    storage.
+    storage.  Before the first one, each node is linked to its smallest neighbour and
+    the node's other neighbours to that one, which leaves few edges where many nodes
+    share their neighbours.
     """
     edges = materialise(edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), name)
+    near = _nearest(edges)
+    others = near.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    edges = materialise(near.select("u", F.col("low").alias("v")).union(others).distinct(), name)
     before = None
     while True:
         both = _pairs(edges, ("u", "v"), ("v", "u"))

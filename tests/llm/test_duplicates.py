@@ -11,6 +11,7 @@ import pytest
 
 from logspan.llm import exact_dedup, ngram_join
 from logspan.llm.bitmaps import with_ids
+from logspan.llm.components import connected_components
 from logspan.llm.exact_dedup import exact_duplicates
 from logspan.llm.ngram_join import near_duplicate_groups
 from logspan.llm.repeated_passages import remove_repeated_passages
@@ -84,6 +85,19 @@ def test_near_duplicates_among_forms(spark, part_rows, monkeypatch):
     assert got == {i: min(i, 600) for i in range(602)}
 
 
+@pytest.mark.parametrize("edges", [40, 280, 900])
+def test_components(spark, edges):
+    draw = random.Random(edges)
+    pairs = [(draw.randrange(250), draw.randrange(250)) for _ in range(edges)] + [(7, 7)]
+    group = {node: node for pair in pairs if pair[0] != pair[1] for node in pair}
+    for a, b in pairs:
+        if a != b:
+            low, high = sorted((group[a], group[b]))
+            group = {node: low if g == high else g for node, g in group.items()}
+    found = connected_components(spark.createDataFrame(pairs, "u long, v long"))
+    assert sorted(map(tuple, found.collect())) == sorted(group.items())
+
+
 def test_small_sets_share_a_key():
     """Texts of 8 and 9 words that link; with at least three shingles in every segment, these two share no key."""
     words = [f"11870-{i}" for i in range(9)]
