@@ -11,6 +11,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def may_hold(bits: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
 
-def _scrambled(ids: pd.Series) -> np.ndarray:
-    return mix(ids.to_numpy(np.int64).view(np.uint64))
+def _scrambled(ids: pd.Series | pa.Array) -> np.ndarray:
+    return mix(np.asarray(ids, np.int64).view(np.uint64))
 
 
 def id_bitmap(wanted: DataFrame) -> np.ndarray:
@@ -50,7 +51,7 @@ def id_bitmap(wanted: DataFrame) -> np.ndarray:
     return bitmap(wanted.select(scramble(_filled()).alias("number")), "number")
 
 
-def may_be_id(bits: np.ndarray, ids: pd.Series) -> np.ndarray:
+def may_be_id(bits: np.ndarray, ids: pd.Series | pa.Array) -> np.ndarray:
     """False where an id is certainly not in the set."""
     return may_hold(bits, _scrambled(ids))
 
@@ -60,15 +61,10 @@ def _filled() -> Column:
     return F.coalesce("id", F.lit(0).cast("long"))
 
 
-def with_ids(docs: DataFrame, wanted: DataFrame, keep: bool = True) -> DataFrame:
-    """Rows of ``docs`` whose ``id`` may be in ``wanted``; with ``keep=False``, those whose id certainly is not.
+def where_ids(docs: DataFrame, bits: np.ndarray, keep: bool = True) -> DataFrame:
+    """Rows of ``docs`` whose ``id`` may be in the ``id_bitmap``; with ``keep=False``, those whose id certainly is not.
 
     The two calls split ``docs`` without loss.  NULL counts as 0.
     """
-    return where_ids(docs, id_bitmap(wanted), keep)
-
-
-def where_ids(docs: DataFrame, bits: np.ndarray, keep: bool = True) -> DataFrame:
-    """As ``with_ids``, by an ``id_bitmap``."""
     test = F.pandas_udf(lambda ids: pd.Series(may_be_id(bits, ids) == keep), "boolean")
     return docs.where(test(_filled()))

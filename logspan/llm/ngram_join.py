@@ -45,7 +45,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logspan.llm.bitmaps import bitmap, may_hold, with_ids
+from logspan.llm.bitmaps import bitmap, id_bitmap, may_be_id, may_hold
 from logspan.llm.components import connected_components
 from logspan.llm.storage import materialise
 from logspan.llm.text_blocks import lower_ascii, mix, span_hashes, text_blocks, window_hashes, word_spans
@@ -160,19 +160,21 @@ def _held_keys(profiles: DataFrame, lowest: DataFrame, bits: np.ndarray) -> Data
 def _with_sets(docs: DataFrame, routes: DataFrame, width: int) -> DataFrame:
     """The n-gram sets that ``routes (id, target, block)`` asks for: id, target, block, ngrams.
 
-    Each document's set is made once, then sent to all its blocks.
+    Each document's set is made once, then sent to all its blocks.  Documents are left
+    out and sets are made in one Python step, so a task needs one worker's memory.
     """
+    bits = id_bitmap(routes)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(2)):
+            batch = batch.filter(pa.array(may_be_id(bits, batch.column(0).fill_null(0))))
+            for block in text_blocks(batch.column(1)):
                 rows = [s.tobytes() for s in ngram_sets(block.data, block.starts, width)]
-                own = [batch.column(i).slice(block.first, block.last - block.first) for i in range(2)]
-                yield pa.RecordBatch.from_arrays([*own, pa.array(rows, pa.binary())], names=["id", "to", "ngrams"])
+                own = batch.column(0).slice(block.first, block.last - block.first)
+                yield pa.RecordBatch.from_arrays([own, pa.array(rows, pa.binary())], names=["id", "ngrams"])
 
-    to = "array<struct<target:long,block:long>>"
     wanted = routes.groupBy("id").agg(F.collect_list(F.struct("target", "block")).alias("to"))
-    rows = with_ids(docs, routes).join(wanted, "id").select("id", "to", "text").mapInArrow(sets, f"id long, to {to}, ngrams binary")
+    rows = docs.select("id", "text").mapInArrow(sets, "id long, ngrams binary").join(wanted, "id")
     return rows.select("id", F.explode("to").alias("to"), "ngrams").select("id", "to.target", "to.block", "ngrams")
 
 

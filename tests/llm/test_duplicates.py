@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from logspan.llm import exact_dedup, ngram_join
-from logspan.llm.bitmaps import with_ids
+from logspan.llm.bitmaps import id_bitmap, where_ids
 from logspan.llm.components import connected_components
 from logspan.llm.exact_dedup import exact_duplicates
 from logspan.llm.ngram_join import near_duplicate_groups
@@ -110,7 +110,7 @@ def test_small_sets_share_a_key():
 def test_large_ids_beside_a_missing_one(spark):
     ids = [(1 << 62) + 12345 * i + 1 for i in range(50)]
     docs = spark.createDataFrame([(i,) for i in [*ids, None]], "id long").coalesce(1)
-    assert {r["id"] for r in with_ids(docs, docs.where("id is not null")).collect()} >= set(ids)
+    assert {r["id"] for r in where_ids(docs, id_bitmap(docs.where("id is not null"))).collect()} >= set(ids)
 
 
 def test_repeated_passages(spark, texts):
