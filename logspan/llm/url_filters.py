@@ -30,28 +30,33 @@ ALLOW, BLOCK = "allow", "block"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A rule of one of two kinds.
+    """A rule of one of three kinds.
 
     A *site rule* such as ``example.org/fr/`` covers the host before the first
     slash, all its subdomains, and the paths that start with the rest.  A
     *pattern* starts with ``*`` and may hold further ``*``, each standing for any
-    text, as in ``*-pills.*``; it is searched in host and path.
+    text, as in ``*/print/*``; it is searched in host and path.  A *host word* such
+    as ``~casino`` covers hosts that hold the word whole, as ``my-casino.example.org``.
     """
 
     text: str
     verdict: str
 
     @property
-    def is_pattern(self) -> bool:
-        return self.text.startswith("*")
+    def is_site(self) -> bool:
+        return not self.text.startswith(("*", "~"))
 
     def expression(self) -> str:
+        if self.text.startswith("~"):
+            return f"[^/]*(?<![a-z0-9]){re.escape(self.text[1:])}(?![a-z0-9])"
         body = ".*".join(re.escape(part) for part in self.text.split("*"))
-        return f"(?s){body}" if self.is_pattern else rf"(?s)(?:[^/]*\.)?{body}"
+        return rf"(?s)(?:[^/]*\.)?{body}" if self.is_site else f"(?s){body}"
 
     def words(self) -> list[str]:
         """Words that every matching address holds whole; those beside a ``*`` or at a rule's open end may be cut short."""
         text = self.text.translate(_TO_LOWER)
+        if text.startswith("~"):
+            return _WORD.findall(text)
         return [
             m[0]
             for m in _WORD.finditer(text)
@@ -59,14 +64,30 @@ class UrlRule:
         ]
 
 
-#: Addresses of typical spam hosts, used where no site rule speaks.
-SPAM_PATTERNS = (
-    UrlRule("*spam-*", BLOCK),
-    UrlRule("*cheap-*", BLOCK),
-    UrlRule("*-pills.*", BLOCK),
-    UrlRule("*casino*", BLOCK),
-    UrlRule("*-bets.*", BLOCK),
-)
+#: Words in the names of hosts that rarely offer text worth reading, by what such hosts do.
+UNWANTED_HOST_WORDS = """
+    casino casinos poker slots jackpot roulette bingo betting bets lottery gambling
+    pills viagra cialis pharmacy meds steroids
+    porn xxx escort escorts webcams
+    ads adserver banners popups clicks tracker trackers
+    spam phishing malware warez torrents keygen cracks replicas payday
+"""
+
+#: Used where no site rule speaks.
+COMMON_BLOCKS = tuple(UrlRule(f"~{word}", BLOCK) for word in UNWANTED_HOST_WORDS.split())
+
+
+def rules_from(table: DataFrame, most: int = 200_000) -> list[UrlRule]:
+    """The rules of a table ``rule string, verdict string``, each once; rows with a NULL or empty rule are left out.
+
+    Every task holds all rules, so a table of over ``most`` different ones is refused.
+    """
+    rows = table.where("rule <> ''").select("rule", F.lower("verdict").alias("verdict")).distinct().limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} rules")
+    if odd := next((row for row in rows if row["verdict"] not in (ALLOW, BLOCK)), None):
+        raise ValueError(f"rule {odd['rule']!r} has verdict {odd['verdict']!r}, not allow or block")
+    return [UrlRule(row["rule"], row["verdict"]) for row in rows]
 
 
 class RuleIndex:
@@ -87,12 +108,12 @@ class RuleIndex:
         return found
 
     def judge(self, address: str) -> tuple[str | None, str]:
-        """The longest matching site rule and its verdict; without one, (None, the longest matching pattern's verdict or allow)."""
+        """The longest matching site rule and its verdict; without one, (None, the verdict of the longest other rule that matches, or allow)."""
         fits = [rule for rule, expression in self.candidates(address) if expression.match(address)]
         if not fits:
             return None, ALLOW
-        best = max(fits, key=lambda rule: (not rule.is_pattern, len(rule.text), rule.verdict, rule.text))
-        return None if best.is_pattern else best.text, best.verdict
+        best = max(fits, key=lambda rule: (rule.is_site, len(rule.text), rule.verdict, rule.text))
+        return best.text if best.is_site else None, best.verdict
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -113,15 +134,15 @@ def word_frequency(addresses: DataFrame, words: Iterable[str]) -> dict[str, int]
 def filter_urls(
     pages: DataFrame,
     site_rules: Iterable[UrlRule],
-    patterns: Iterable[UrlRule] = SPAM_PATTERNS,
+    patterns: Iterable[UrlRule] = COMMON_BLOCKS,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
     """One row per page: ``id_col``, host, path, rule and verdict (``allow`` or ``block``).
 
     Of the site rules that cover an address the longest decides; ``rule`` names
-    it.  Where none does, ``rule`` is NULL and the patterns decide, or else the
-    page is allowed, as are pages without a readable address.  Repeated pages are
+    it.  Where none does, ``rule`` is NULL and the longest of the ``patterns`` (patterns
+    and host words, with exceptions that allow) decides, or else the page is allowed, as are pages without a readable address.  Repeated pages are
     each judged; other columns are ignored.
     """
     rules = [*site_rules, *patterns]
