@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from logspan.operators import templates
 from logspan.operators.templates import BLANK, NO_DAY, merge_templates
 from logspan.plans.line_jobs import parse_log_lines
 from logspan.plans.log_jobs import message_templates
@@ -57,6 +58,19 @@ def test_message_templates(spark, request, which):
     assert all(r["first_day"] is None or r["first_day"].year == 2024 for r in rows)
 
 
+def test_large_groups_are_split_between_tasks(spark):
+    """Wordings that grow with the messages, as of stack traces, need no task that holds them all."""
+    draw = random.Random(3)
+    calls = [[draw.choice(["read", "write", "flush", "close"]) for _ in range(6)] for _ in range(800)]
+    messages = [["failed", "at", *call, draw.choice("abcdefgh"), "end"] for call in calls] + [[], ["failed"]]
+    rows = [("h/app.2024-03-05.0.log", f"10:00:00.000 [t] ERROR - {' '.join(words)}") for words in messages]
+    lines = spark.createDataFrame(rows, "shard string, line string").repartition(3)
+    for group_chars in (100, 3000):
+        found = templates.message_templates(lines, 4, group_chars).collect()
+        assert sorted((r["template"], r["n"]) for r in found) == sorted(_split(messages, 4).items())
+        assert {str(r["first_day"]) for r in found} == {"2024-03-05"}
+
+
 def test_alerts_open_and_close(spark, tmp_path):
     arrivals = str(tmp_path / "arrivals")
     start = datetime(2024, 3, 5)
