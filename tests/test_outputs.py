@@ -6,6 +6,8 @@ from logspan.plans import generator_jobs as gj
 from logspan.plans import line_jobs as lj
 from logspan.plans import line_jobs_sql as sql
 from logspan.plans import record_jobs as rj
+from logspan.plans import report_jobs
+from logspan.sources.text_shards import read_lines
 from tests.compare import duck, duck_rows, spark_rows
 
 
@@ -141,3 +143,12 @@ def test_merge_in_steps_equals_one_merge(spark, odd, tmp_path):
     assert ij.merge_pending(spark, deltas, store) == []
     want = duck_rows(duck(odd), sql.LEVEL_TOTALS_BY_DAY_SQL)
     assert spark_rows(ij.stored_totals(spark, store)) == want
+
+
+def test_configured_reports_read_the_shards_once(spark, sf001, tmp_path, monkeypatch):
+    (tmp_path / "h").mkdir()
+    (tmp_path / "h" / "app.2024-03-05.0.log").write_text("10:00:00.000 [t] ERROR - one\n10:00:01.500 [t] INFO  - two\n")
+    reads = []
+    monkeypatch.setattr(report_jobs, "read_lines", lambda *args: reads.append(args) or read_lines(*args))
+    rows = report_jobs.configured_report_run(spark, str(tmp_path), sf001).collect()
+    assert len(reads) == 1 and {r["report_name"]: r["report_rows"] for r in rows}["level_totals"] == 2
