@@ -4,11 +4,9 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 their usual forms.  A character tagger, trained on made-up labelled examples, adds
 spans in other forms, such as a phone number without a plus sign.
 
-All these kinds hold a digit, an at sign, or a dot or at sign spelled as a word, so the
-tagger reads the stretches of a text around these clues.  A stretch is read in overlapping windows; where
-windows overlap, their tag scores are averaged, each weighted by how far the
-character is from the window's edge, and the best tag path is found over the whole
-stretch at once.
+The tagger reads every character, in overlapping windows; where windows overlap, their
+tag scores are averaged, each weighted by how far the character is from the window's
+edge.  The best tag path is then found over whole texts.
 """
 
 from __future__ import annotations
@@ -26,15 +24,16 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from logspan.llm.tagger import WINDOW, Tagger, characters
+from logspan.llm.tagger import NOTHING, STEP, WINDOW, Tagger, characters
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_WINDOWS, TRAINING_STEPS = 8000, 600
-STRIDE = WINDOW // 2
-WINDOWS_AT_ONCE = 512
-_CLUE = re.compile(r"[0-9@]|(?<=[\x20(\[])(?:dot|punkt|point)(?=[\x20)\]])|(?<=[(\[])at(?=[)\]])", re.IGNORECASE)
+READ, OVERLAP = 500, 50  # characters in a window, and shared with the next one
+WINDOWS_AT_ONCE = 1000
+CHARACTERS_AT_ONCE = 1 << 20
+BETWEEN = -1e4  # score of every tag between two texts
 _AT = r"(?:\s?@\s?|\s?[(\[](?:at|@)[)\]]\s?|\sat\s)"
 _DOT = r"(?:\.|\s?[(\[](?:dot|punkt|point)[)\]]\s?|\s(?:dot|punkt|point)\s)"
 _ADDRESS = re.compile(rf"(?:\S+\s){{0,2}}?\W*([\w%+-]+(?:{_DOT}[\w%+-]+)*{_AT}[\w-]+(?:{_DOT}[\w-]+)+)\W*", re.IGNORECASE)
@@ -150,19 +149,6 @@ def train_tagger() -> Tagger:
     return tagger
 
 
-def _stretches(text: str) -> list[tuple[int, int]]:
-    """Stretches of whole strides that hold every clue with at least a stride around it."""
-    out: list[list[int]] = []
-    for m in _CLUE.finditer(text):
-        start = max(0, m.start() // STRIDE - 1) * STRIDE
-        end = (m.start() // STRIDE + 2) * STRIDE
-        if out and start <= out[-1][1]:
-            out[-1][1] = end
-        else:
-            out.append([start, end])
-    return [(a, b) for a, b in out]
-
-
 def _fitting(kind: int, text: str) -> tuple[int, int] | None:
     """Where in a tagged stretch its personal data lies; None if it cannot be of that kind.
 
@@ -176,37 +162,95 @@ def _fitting(kind: int, text: str) -> tuple[int, int] | None:
     return (0, len(text)) if fits else None
 
 
+def _tag_scores(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tagger: Tagger) -> np.ndarray:
+    """Scores (tag, position) of every character of the texts that lie in ``codes``; places between texts have no tag."""
+    scores = np.zeros((tagger.n_tags, len(codes)), np.float32)
+    counts = np.where(lengths > 0, np.maximum(1, -(-(lengths - OVERLAP) // (READ - OVERLAP))), 0)
+    text = np.repeat(np.arange(len(lengths)), counts)
+    nth = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    begins = starts[text] + nth * (READ - OVERLAP)
+    sizes = np.minimum(READ, starts[text] + lengths[text] - begins)
+    rising = np.arange(1, OVERLAP + 1, dtype=np.float32) / (OVERLAP + 1)
+    order = np.argsort(-sizes, kind="stable")
+    filled = np.concatenate((codes, np.full(READ, NOTHING)))
+    for first in range(0, len(order), WINDOWS_AT_ONCE):
+        part = order[first : first + WINDOWS_AT_ONCE]
+        place = np.arange(-(-sizes[part[0]] // STEP) * STEP)
+        windows = np.lib.stride_tricks.sliding_window_view(filled, len(place))[begins[part]]
+        windows[place >= sizes[part, None]] = NOTHING
+        for window, found in zip(part, np.ascontiguousarray(tagger.scores(windows).transpose(0, 2, 1)), strict=True):
+            found = found[:, : sizes[window]]
+            if nth[window]:
+                found[:, :OVERLAP] *= rising
+            if nth[window] + 1 < counts[text[window]]:
+                found[:, -OVERLAP:] *= rising[::-1]
+            scores[:, begins[window] : begins[window] + sizes[window]] += found
+    between = np.ones(len(codes), bool)
+    for start, length in zip(starts, lengths, strict=True):
+        between[start : start + length] = False
+    scores[1:, between] = BETWEEN
+    return scores
+
+
+def _tag_runs(codes: np.ndarray, scores: np.ndarray, tagger: Tagger) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts of the best tag path that may hold tags, each with the position where it starts.
+
+    A span is on the best path only if its scores, with the most that transitions can
+    add, beat those of having no tag there.  Where no span around a place can do so, the
+    place has no tag; the path is searched for between such places, unless what lies
+    there has neither an at sign, an "at" nor the four digits that a span of any kind needs.
+    """
+    follow = tagger.weights["follow"]
+    unsure = np.zeros(scores.shape[1], bool)
+    for first in range(1, tagger.n_tags, 2):
+        own, others = [first, first + 1], np.delete(np.arange(tagger.n_tags), [first, first + 1])
+        start = max(0, follow[first, first + 1] - follow[first + 1, first + 1])
+        inner = max(follow[first + 1, first + 1], follow[own, first].max() + start) - follow[0, 0]
+        before = (follow[np.ix_(others, own)] - follow[others, :1]).max()
+        after = (follow[np.ix_(own, others)] - follow[0, others]).max()
+        lead = np.cumsum(np.maximum(scores[first], scores[first + 1]) - scores[0] + inner, dtype=np.float64)
+        lowest = np.minimum.accumulate(np.concatenate(([0.0], lead[:-1])))
+        unsure |= np.maximum.accumulate(lead[::-1])[::-1] - lowest > inner - start - before - after - 0.01
+    unsure &= scores[1] > BETWEEN
+    edges = np.flatnonzero(np.diff(unsure)) + 1
+    lower = codes | 32
+    apart = (lower < ord("a")) | (lower > ord("z"))
+    worth = 1 * ((codes >= ord("0")) & (codes <= ord("9"))) + 4 * (codes == ord("@"))
+    worth[1:-2] += 4 * (apart[:-3] & (lower[1:-2] == ord("a")) & (lower[2:-1] == ord("t")) & apart[3:])
+    worth = np.cumsum(worth)
+    begins, ends = edges.reshape(-1, 2)[worth[edges[1::2] - 1] - worth[edges[::2] - 1] >= 4].T
+    sizes = ends - begins
+    order = np.argsort(-sizes, kind="stable")
+    while len(order):
+        width = sizes[order[0]] + 2
+        part, order = np.split(order, [max(1, (1 << 19) // width)])
+        place = np.arange(-1, width - 1)
+        inside = (place >= 0) & (place < sizes[part, None])
+        paths = tagger.best_path(scores.T[np.where(inside, begins[part, None] + place, 0)])[:, 1:]
+        for run in np.flatnonzero(paths.any(1)):
+            yield int(begins[part[run]]), paths[run]
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """The tagger's spans in each text; spans that cannot be of their kind are left out."""
     found: list[list[Span]] = [[] for _ in texts]
-    jobs = sorted((b - a, i, a) for i, text in enumerate(texts) for a, b in _stretches(text))
-    near_edge = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1])[:, None] + 1.0
-    while jobs:
-        length = jobs[-1][0]
-        count = max(1, (1 << 16) // length)
-        batch, jobs = jobs[-count:], jobs[:-count]
-        padded = [texts[i][a : a + size].ljust(length) for size, i, a in batch]
-        scores = np.zeros((len(batch), length, tagger.n_tags))
-        weight = np.zeros((length, 1))
-        windows = [(row, s) for s in range(0, length - STRIDE, STRIDE) for row in range(len(batch))]
-        for first in range(0, len(windows), WINDOWS_AT_ONCE):
-            part = windows[first : first + WINDOWS_AT_ONCE]
-            found_scores = tagger.scores(characters([padded[row][s : s + WINDOW] for row, s in part])) * near_edge
-            for (row, s), more in zip(part, found_scores, strict=True):
-                scores[row, s : s + WINDOW] += more
-        for s in range(0, length - STRIDE, STRIDE):
-            weight[s : s + WINDOW] += near_edge
-        for (size, i, a), path in zip(batch, tagger.best_path(scores / weight), strict=True):
-            at = 0
-            while at < size:
-                tag, start = path[at], at
-                at += 1
-                if tag:
-                    kind = (tag - 1) // 2
-                    while at < size and path[at] == 2 * kind + 2:
-                        at += 1
-                    if where := _fitting(kind, texts[i][a + start : a + at]):
-                        found[i].append(Span(a + start + where[0], int(kind), a + start + where[1]))
+    ends = np.cumsum([len(text) for text in texts])
+    for portion in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // CHARACTERS_AT_ONCE)) + 1):
+        # One place before, between and after the texts keeps them apart.
+        lengths = np.array([len(texts[i]) for i in portion], np.int64)
+        starts = np.cumsum(lengths + 1) - lengths
+        codes = characters(["\n".join(["", *(texts[i] for i in portion), "\n\n"])])[0]
+        for begin, path in _tag_runs(codes, _tag_scores(codes, starts, lengths, tagger), tagger):
+            row = int(np.searchsorted(starts, begin, "right")) - 1
+            i, offset = portion[row], begin - int(starts[row])
+            kinds = (path + 1) // 2
+            goes_on = (path > 0) & (path % 2 == 0) & (kinds == np.concatenate(([0], kinds[:-1])))
+            heads = np.flatnonzero((kinds > 0) & ~goes_on)
+            tails = np.flatnonzero((kinds > 0) & ~np.concatenate((goes_on[1:], [False]))) + 1
+            for start, end in zip(heads.tolist(), tails.tolist(), strict=True):
+                kind = int(kinds[start]) - 1
+                if where := _fitting(kind, texts[i][offset + start : offset + end]):
+                    found[i].append(Span(offset + start + where[0], kind, offset + start + where[1]))
     return found
 
 

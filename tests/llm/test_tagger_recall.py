@@ -70,3 +70,10 @@ def test_spans_do_not_depend_on_the_text_around(tagger):
     (_, spans), = all_spans([text], tagger)
     alone = sum(len(spans) for _, spans in all_spans([line for line, *_ in lines], tagger))
     assert abs(len(spans) - alone) <= 0.1 * alone
+
+
+def test_addresses_without_digits_or_signs_are_found(tagger):
+    text = "We met in spring. " * 40 + "Please ask jane at example.com for it."  # made up for the test
+    start = text.index("jane")
+    (_, spans), = all_spans([text], tagger)
+    assert [str(s) for s in spans] == [f"email:{start}:{start + len('jane at example.com')}"]
