@@ -9,17 +9,20 @@ published by a small batch log, so a reader never sees a half-written table.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logspan.functions.layout import parse_layout
 from logspan.functions.text import shard_day
+from logspan.operators.lines import parse_lines
 from logspan.plans.line_jobs import level_totals_by_day_frame
 from logspan.sources.tables import read_table
 from logspan.workspace import fresh_dir, path_exists
 
 CLEAN_COLUMNS = ("shard", "line_no", "day", "tod_ns", "thread", "level", "logger", "message", "received_at")
+# A line is known by its place; copies that arrive again have the same one.
+LINE_ID = ("shard", "line_no")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,13 +37,7 @@ def first_copies(lines: DataFrame) -> DataFrame:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Parsed fields, day and a reason (NULL for a well-formed line) for each line."""
-    p = parse_layout("line")
-    day = shard_day("shard")
-    parsed = lines.select(
-        "shard", "line_no", "received_at", "line", day.alias("day"),
-        p["tod_ns"].alias("tod_ns"), p["thread"].alias("thread"), p["level"].alias("level"),
-        p["logger"].alias("logger"), p["message"].alias("message"),
-    )
+    parsed = parse_lines(lines, keep=("shard", "line_no", "received_at", "line")).withColumn("day", shard_day("shard"))
     reason = (
         F.when(F.col("level").isNull(), F.lit("bad_layout"))
         .when(F.col("tod_ns").isNull(), F.lit("bad_time"))
@@ -60,16 +57,20 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, out_dir: str) -> None:
     staged = fresh_dir(spark, "ingest-batch")
     classify(first_copies(lines)).write.parquet(staged)
     batch = spark.read.parquet(staged)
+    loaded = []
     if _exists(spark, clean_path):
         # A line's day comes from its shard name, so only the batch's days of the clean
         # table can hold it: those partitions alone are read.
         days = [r[0] for r in batch.where(F.col("day").isNotNull()).select("day").distinct().collect()]
         if days:
-            seen = spark.read.parquet(clean_path).where(F.col("day").isin(days)).select("day", "shard", "line_no")
-            batch = batch.join(seen, ["day", "shard", "line_no"], "left_anti")
+            loaded.append(spark.read.parquet(clean_path).where(F.col("day").isin(days)).select(*LINE_ID))
     if _exists(spark, quarantine_path):
-        seen = spark.read.parquet(quarantine_path).select("shard", "line_no")
-        batch = batch.join(seen, ["shard", "line_no"], "left_anti")
+        loaded.append(spark.read.parquet(quarantine_path).select(*LINE_ID))
+    if loaded:
+        # Only keys are compared with the loaded tables, once for both outputs; the few found there are then left out.
+        repeats = fresh_dir(spark, "ingest-repeats")
+        reduce(DataFrame.union, loaded).join(batch.select(*LINE_ID), [*LINE_ID], "left_semi").write.parquet(repeats)
+        batch = batch.join(spark.read.parquet(repeats), [*LINE_ID], "left_anti")
     # A day's lines are brought together, and large days split by size, so a day gets few files.
     clean = batch.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).hint("rebalance", F.col("day"))
     clean.write.mode("append").partitionBy("day").parquet(clean_path)

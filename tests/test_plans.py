@@ -43,3 +43,13 @@ def test_filters_on_derived_columns_evaluate_them_once(spark, sf001):
     ivs = iv.load_interval_set(read_table(spark, sf001, "interval_sets"), "error_spans")
     optimized, _ = _plans(interval_pattern_report(read_table(spark, sf001, "log_lines"), ivs))
     assert optimized.count("regexp_extract_all(payload") == 1
+
+
+def test_a_line_is_searched_once_for_its_fields_and_once_for_its_message(spark, sf001):
+    from logspan.operators.lines import parse_lines
+    from logspan.plans.ingest_jobs import classify
+
+    lines = read_table(spark, sf001, "log_lines")
+    for df in (parse_lines(lines), classify(lines)):
+        optimized, _ = _plans(df)
+        assert optimized.count("regexp_extract(line") == 2 and "RLIKE(line" not in optimized
