@@ -53,3 +53,8 @@ def test_a_line_is_searched_once_for_its_fields_and_once_for_its_message(spark,
     for df in (parse_lines(lines), classify(lines)):
         optimized, _ = _plans(df)
         assert optimized.count("regexp_extract(line") == 2 and "RLIKE(line" not in optimized
+
+
+def test_level_search_passes_over_other_characters(spark, sf001):
+    optimized, _ = _plans(rp.level_counts(read_table(spark, sf001, "log_lines"), "(ERROR)|(WARN)"))
+    assert "(?=[AENORW])(" in optimized
