@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logspan.functions.patterns import DEFAULT_PATTERN, pattern_instances
 from logspan.functions.text import DEFAULT_DELIMITER, DEFAULT_LEVEL_REGEX, ERROR_REGEX
 from logspan.operators.intervals import IntervalSet, assign
-from logspan.operators.lines import derive, explode_levels, field_parts, line_parts
+from logspan.operators.lines import derive, explode_levels, field_parts, hit_parts, line_parts
 
 
 def interval_hits(
@@ -31,8 +31,11 @@ def interval_hits(
     With ``from_fields``, a line's one hit is the level it was written with, and its
     payload is the whole message; ``delimiter`` and ``keep`` are then not used.
     """
-    parts = field_parts(lines, level_regex) if from_fields else line_parts(lines, level_regex, delimiter, keep=keep)
-    placed = assign(parts.where(F.size("levels") > 0), ivs, "tod_ns", closed)
+    if from_fields:
+        parts = field_parts(lines, level_regex).where(F.size("levels") > 0)
+    else:
+        parts = hit_parts(lines, level_regex, delimiter, keep)
+    placed = assign(parts, ivs, "tod_ns", closed)
     return explode_levels(placed).drop("tod_ns")
 
 

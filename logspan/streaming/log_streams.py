@@ -11,6 +11,9 @@ no line is ever too late and no watermark is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,10 @@ from logspan.plans.ingest_jobs import ingest_batch
 from logspan.workspace import latest_version
 
 
+# State partitions of a report with few groups. Each is a task and a file in every batch, with or without rows.
+STATE_PARTITIONS = 8
+
+
 def _publish(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_version(batch, folder, batch_id)
@@ -35,11 +42,34 @@ def _write_version(result: DataFrame, folder: str, batch_id: int) -> None:
     result.repartition(1).write.mode("overwrite").parquet(f"{folder}/version={batch_id}")
 
 
-def _start(result: DataFrame, mode: str, sink, checkpoint_dir: str, name: str, available_now: bool) -> StreamingQuery:
+@contextmanager
+def _small_state(spark: SparkSession) -> Iterator[None]:
+    """A stream started in here keeps its state in few partitions; the session's own setting is put back.
+
+    A stream takes the setting when it starts; one that resumes goes on with the partitions it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(
+    result: DataFrame, mode: str, sink, checkpoint_dir: str, name: str, available_now: bool, few_groups: bool = True
+) -> StreamingQuery:
     writer = result.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with _small_state(result.sparkSession) if few_groups else nullcontext():
+        return writer.start()
+
+
+def _is_small(ivs: iv.IntervalSet) -> bool:
+    # Lines are shuffled to a larger set, which takes all the partitions that the session asks for.
+    return ivs.rows <= iv.MAX_BROADCAST_INTERVALS
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +107,7 @@ def stream_interval_level_counts(
 ) -> StreamingQuery:
     """Running hits per interval and level for a set validated before the stream starts."""
     counts = rp.level_counts_by_interval(lines, ivs, level_regex, payloads=False)
-    return _start(counts, "complete", _publish(result_dir), checkpoint_dir, "interval_level_counts", available_now)
+    return _start(counts, "complete", _publish(result_dir), checkpoint_dir, "interval_level_counts", available_now, _is_small(ivs))
 
 
 def stream_error_ranking(
@@ -95,7 +125,7 @@ def stream_error_ranking(
         ranked = rp.rank_by_count(batch).select("rank", "n", "interval_label")
         _write_version(ranked, result_dir, batch_id)
 
-    return _start(counts, "complete", publish, checkpoint_dir, "error_ranking", available_now)
+    return _start(counts, "complete", publish, checkpoint_dir, "error_ranking", available_now, _is_small(ivs))
 
 
 def stream_ingest_log_lines(
